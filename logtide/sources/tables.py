@@ -32,21 +32,38 @@ def with_dt(df: DataFrame, time_col: str = "create_time") -> DataFrame:
     return df.withColumn("dt", utc_date(F.col(time_col)))
 
 
-def append_partitioned(df: DataFrame, path: str, time_col: str = "create_time") -> None:
-    """Append rows to a stored table laid out by tenant and UTC date.
+def write_partitioned(df: DataFrame, path: str, mode: str = "append", time_col: str = "create_time") -> None:
+    """Write rows to a stored table laid out by tenant and UTC date.
 
-    Rows are clustered by partition values first so each task writes few files.
+    Rows are range-partitioned on (tenant, date, time) before the write: each
+    task writes one contiguous slice, so files stay few and large, and a hot
+    tenant-day is split across tasks by the sampled range bounds instead of
+    landing in one.
     """
+    keys = [F.col(c) for c in schemas.PARTITION_COLUMNS] + [F.col(time_col)]
     (
         with_dt(df, time_col)
-        .repartition(*[F.col(c) for c in schemas.PARTITION_COLUMNS])
-        .sortWithinPartitions(*schemas.PARTITION_COLUMNS, time_col)
-        .write.mode("append")
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .write.mode(mode)
         .partitionBy(*schemas.PARTITION_COLUMNS)
         .parquet(path)
     )
 
 
+def append_partitioned(df: DataFrame, path: str, time_col: str = "create_time") -> None:
+    """Append rows to a stored table laid out by tenant and UTC date."""
+    write_partitioned(df, path, "append", time_col)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table written by :func:`write_partitioned` with its declared column types."""
+    from pyspark.sql import types as T
+
+    full = T.StructType(list(schema.fields) + [T.StructField("dt", T.DateType(), True)])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+
+
 def create_tables(spark: SparkSession, location: str) -> dict[str, str]:
     """Create the five stored tables under ``location`` if they are absent.
 
