@@ -6,6 +6,8 @@ batch read and a file-stream read of the same folder agree.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """File-stream read of table ``name``: new files become new micro-batches."""
+    """File-stream read of table ``name``: new files become new micro-batches.
+
+    A table stored as a folder is watched as is; a table stored as a single
+    file is read by watching its folder for that file name.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def with_dt(df: DataFrame, time_col: str = "create_time") -> DataFrame:
