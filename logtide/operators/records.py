@@ -18,9 +18,14 @@ ENVELOPE_KEY = ["kafka_partition", "kafka_offset"]
 SHIPPER_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def distinct_records(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per record key. Copies sharing a key are identical, so any one stands."""
-    return df.dropDuplicates(list(key))
+def distinct_records(df: DataFrame, key: Sequence[str], copies_identical: bool = True) -> DataFrame:
+    """One row per record key.
+
+    When copies sharing a key are identical in every column (a redelivery),
+    dropping exact duplicates gives the same rows and plans as a hash
+    aggregate; otherwise any one row per key is kept.
+    """
+    return df.distinct() if copies_identical else df.dropDuplicates(list(key))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

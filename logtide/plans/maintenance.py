@@ -38,18 +38,26 @@ def compact_request_rows(windows: DataFrame) -> DataFrame:
     )
 
 
+def _write_by_key(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Write ``df`` range-partitioned and sorted on ``key``: one window per row,
+    contiguous key ranges per file, so lookups by tenant and window prune well."""
+    cols = [F.col(c) for c in key]
+    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def compact_status_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse re-emitted and duplicated status windows, written to a new location."""
     run = out_dir or new_run_dir(spark, "compact_status_windows")
     rows = compact_status_rows(read_table(spark, base_dir, "status_real_statics"))
-    return _write_partitioned(rows, table_path(run, "status_real_statics"))
+    return _write_by_key(rows, table_path(run, "status_real_statics"), ["namespace", "servername", "start_time", "status"])
 
 
 def compact_request_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse re-emitted and duplicated request windows, written to a new location."""
     run = out_dir or new_run_dir(spark, "compact_request_windows")
     rows = compact_request_rows(read_table(spark, base_dir, "request_real_statics"))
-    return _write_partitioned(rows, table_path(run, "request_real_statics"))
+    return _write_by_key(rows, table_path(run, "request_real_statics"), ["namespace", "servername", "start_time", "request"])
 
 
 def dedupe_parsed_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
