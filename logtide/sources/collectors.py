@@ -114,3 +114,19 @@ def frame_lines(frames: Column, prefix: str) -> tuple[Column, Column, Column, Co
 
     log = F.coalesce(F.get(frames, 2), F.get(frames, 1))
     return kept, text(first), text(F.get(frames, 1)), text(log)
+
+
+def read_log_files(spark, path: str, namespace: str, servername: str, stream: bool = False) -> DataFrame:
+    """Tagged lines of nginx log files under ``path`` (a file, folder or glob).
+
+    One row per line, read once; the tenant is a parameter because the files
+    carry none. One trailing carriage return is removed. With ``stream`` new
+    files under ``path`` become new micro-batches.
+    """
+    reader = spark.readStream if stream else spark.read
+    lines = reader.text(path)
+    return lines.select(
+        F.lit(namespace).alias("namespace"),
+        F.lit(servername).alias("servername"),
+        F.regexp_replace(F.col("value"), "\r\\z", "").alias("log"),
+    )

@@ -170,3 +170,23 @@ def test_raw_log_archive_writes_partitioned_table(spark, sf001, tmp_path):
     stored = spark.read.parquet(os.path.join(str(tmp_path), "nginx_log.parquet"))
     assert stored.count() == rows.count() == ingest.filter_valid_lines(spark, sf001).count()
     assert set(stored.columns) == {"namespace", "servername", "create_time", "log", "dt"}
+
+
+def test_read_log_files_tags_every_line(spark, tmp_path):
+    from logtide.sources.collectors import read_log_files
+
+    # Lines made up for the test.
+    (tmp_path / "access.log").write_text(GOLDEN.split(" ", 2)[2] + "\r\n" + "second line\n")
+    rows = read_log_files(spark, str(tmp_path / "access.log"), "shop", "web").collect()
+    assert [(r.namespace, r.servername) for r in rows] == [("shop", "web")] * 2
+    assert rows[0].log == GOLDEN.split(" ", 2)[2]
+
+
+def test_create_tables_gives_empty_readable_tables(spark, tmp_path):
+    from logtide import schemas
+    from logtide.sources.tables import create_tables, read_partitioned
+
+    paths = create_tables(spark, str(tmp_path))
+    for name, path in paths.items():
+        df = read_partitioned(spark, path, schemas.TABLES[name])
+        assert df.count() == 0 and df.columns == schemas.TABLES[name].fieldNames()

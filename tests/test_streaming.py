@@ -109,3 +109,21 @@ def test_route_shipper_messages_publishes_routed(spark, sf001):
     published = {tuple(r[:3]): r.value for r in live.route_shipper_messages(spark, sf001).collect()}
     routed = {tuple(r[:3]): f"{r.namespace} {r.servername} {r.log}" for r in collect.route_to_tenant(spark, sf001).collect()}
     assert published == routed
+
+
+def test_fanout_feeds_every_sink_from_one_parse(spark, odd, tmp_path):
+    src = str(tmp_path / "src")
+    files = split_table(odd, "envelopes", src, 2, repeat_tail=25)
+    for path, piece in files:
+        pq.write_table(piece, path)
+    run = live.run_live_sinks(spark, src, out_dir=str(tmp_path / "run"))
+    stored = spark.read.parquet(os.path.join(run, "nginx_base_log"))
+    assert stored.count() == ingest.parse_access_log(spark, odd).count()
+    emitted = spark.read.parquet(os.path.join(run, "status_real_statics"))
+    windows = live.live_status_windows(spark, src, out_dir=str(tmp_path / "alone"))
+    from logtide.plans.maintenance import compact_status_rows
+
+    latest = compact_status_rows(emitted.drop("batch_id"))
+    assert sorted(rows_of(latest)) == sorted(rows_of(windows))
+    points = spark.read.text(os.path.join(run, "points", "request_real_statics"))
+    assert points.count() == spark.read.parquet(os.path.join(run, "request_real_statics")).count()
