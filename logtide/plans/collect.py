@@ -157,3 +157,19 @@ def collected_to_parsed_log(spark: SparkSession, base_dir: str, prefix: str = ""
     """Every collector's lines as envelopes, validated and parsed, tenant re-read from the envelope."""
     merged = merged_lines(spark, base_dir, prefix, namespace, servername).select("source", "ref", "value")
     return accepted(with_parse(merged)).select("source", "ref", *PARSED_COLUMNS)
+
+
+# -- reference SQL ---------------------------------------------------------
+
+# Routes of the latest route file version; the highest line wins per key.
+LOAD_ROUTES_SQL = """
+WITH current_lines AS (
+  SELECT * FROM route_lines WHERE loaded_at = (SELECT max(loaded_at) FROM route_lines)
+), parts AS (
+  SELECT line_no,
+         string_split(regexp_replace(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), ':+$', ''), ':') AS p
+  FROM current_lines
+)
+SELECT p[1] AS topic, p[2] AS file_key, arg_max(p[3], line_no) AS target, CAST(max(line_no) AS INT) AS line_no
+FROM parts WHERE len(p) = 3 GROUP BY 1, 2
+"""
