@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.timelabels import check_grain, utc_label
-from logtide.schemas import NGINX_BASE_LOG
 
 REPORT_GRAINS = ("day", "hour", "minute", "total")
 COMMANDS = ("pv", "uv", "avgtime")
@@ -71,9 +70,19 @@ def scan_rows(
 
     With ``distinct`` exact duplicate rows count once; rows that differ only in
     their ingest time stay separate. Pass ``distinct=False`` for a table already
-    cleaned by :func:`logtide.plans.maintenance.dedupe_parsed_log`.
+    cleaned by :func:`logtide.plans.maintenance.dedupe_parsed_log`. When the
+    table carries its ``dt`` partition column, the range is also stated on
+    ``dt`` so whole days outside it are never listed or read.
     """
-    rows = logs.where(tenant_filter(namespace, servername) & range_filter(start, end))
+    cond = tenant_filter(namespace, servername) & range_filter(start, end)
+    if "dt" in logs.columns:
+        if start is not None:
+            cond = cond & (F.col("dt") >= F.lit(utc_instant(start).date()))
+        if end is not None:
+            cond = cond & (F.col("dt") <= F.lit(utc_instant(end).date()))
+    rows = logs.where(cond)
+    if "dt" in logs.columns:
+        rows = rows.drop("dt")
     return rows.distinct() if distinct else rows
 
 
@@ -187,7 +196,6 @@ def daily_uv_estimate(logs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
 
 
 __all__ = [
-    "NGINX_BASE_LOG",
     "aggregate",
     "bucket_rows",
     "daily_summary",

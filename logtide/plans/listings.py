@@ -20,8 +20,8 @@ DEFAULT_NS, DEFAULT_SN = "mart", "storefront"
 _BASE_COLUMNS = NGINX_BASE_LOG.fieldNames()
 
 
-def list_raw_log(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n=10):
-    """First ``n`` archived raw lines of a tenant, oldest arrival first, ties by line.
+def _raw_candidates(spark, base_dir, namespace, servername):
+    """Raw-archive candidates of a tenant, and the validity test for top-k rows.
 
     Only records whose value starts with the tenant prefix can belong to it, and
     that prefix test reaches the Parquet scan; validity is checked on the top-k
@@ -46,10 +46,25 @@ def list_raw_log(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n
         parsed = with_parse(renamed, value_col=f"_c{cols.index('value')}")
         return parsed.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(cols)], F.col("reason").isNull().alias("_keep"))
 
+    return rows, valid
+
+
+def list_raw_log(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n=10):
+    """First ``n`` archived raw lines of a tenant, oldest arrival first, ties by line."""
+    rows, valid = _raw_candidates(spark, base_dir, namespace, servername)
     order = [F.col("create_time").asc_nulls_first(), F.col("log").asc_nulls_first()] + [F.col(c) for c in ENVELOPE_KEY]
     return listing(rows, order, LISTED_COLUMNS["nginx_log"], 1, n, key=ENVELOPE_KEY, keep=valid)
 
 
+def list_latest_raw_page(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, start=1, size=10):
+    """A page of a tenant's archived raw lines, newest arrival first, from a 1-based start row."""
+    rows, valid = _raw_candidates(spark, base_dir, namespace, servername)
+    order = [F.col("create_time").desc_nulls_last(), F.col("log").desc_nulls_last()] + [
+        F.col(c).desc_nulls_last() for c in ENVELOPE_KEY
+    ]
+    return listing(rows, order, LISTED_COLUMNS["nginx_log"], start, size, key=ENVELOPE_KEY, keep=valid)
+
+
 def _tenant_rows(spark, base_dir, table, namespace, servername):
     return read_table(spark, base_dir, table).where(tenant_filter(namespace, servername))
 

@@ -96,3 +96,14 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
+    """A parsed-log table written partitioned by tenant and UTC date, with ``dt``.
+
+    Reports over it prune whole tenant and date folders.
+    """
+    from pyspark.sql import types as T
+
+    full = T.StructType(list(schemas.NGINX_BASE_LOG.fields) + [T.StructField("dt", T.DateType(), True)])
+    return spark.read.schema(full).parquet(path)

@@ -68,3 +68,18 @@ def test_uv_estimate_within_bounds(spark, sf001):
     for k, n in exact.items():
         tol = 1 if n < 20 else 0.05 * n
         assert abs(est[k] - n) <= tol
+
+
+def test_reports_on_cleaned_partitioned_table_prune_and_agree(spark, odd, tmp_path):
+    from logtide.operators import reports as R
+    from logtide.plans.maintenance import dedupe_parsed_log
+    from logtide.sources.tables import read_stored_log
+
+    dedupe_parsed_log(spark, odd, out_dir=str(tmp_path))
+    stored = read_stored_log(spark, str(tmp_path / "nginx_base_log.parquet"))
+    for cmd in ("pv", "uv", "avgtime"):
+        fast = R.report(stored, cmd, "hour", "mart", "storefront", P.DEFAULT_START, P.DEFAULT_END, distinct=False)
+        slow = P.report(spark, odd, cmd, "hour")
+        assert sorted(rows_of(fast)) == sorted(rows_of(slow))
+    plan = plan_text(R.report(stored, "pv", "day", "mart", "storefront", "2026-03-05 00:00:00", "2026-03-06 00:00:00", distinct=False))
+    assert "PartitionFilters: [isnotnull(namespace" in plan and "dt#" in plan.split("PartitionFilters:")[1].split("\n")[0]
