@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -127,3 +128,39 @@ def test_fanout_feeds_every_sink_from_one_parse(spark, odd, tmp_path):
     assert sorted(rows_of(latest)) == sorted(rows_of(windows))
     points = spark.read.text(os.path.join(run, "points", "request_real_statics"))
     assert points.count() == spark.read.parquet(os.path.join(run, "request_real_statics")).count()
+
+
+def test_stream_route_refresh_matches_brute_force(spark, sf001):
+    from tests.test_collect import brute_flatten, table
+
+    lines = table(sf001, "route_lines")
+    versions = sorted({r["loaded_at"] for r in lines})
+    routes = {}
+    for v in versions:
+        cur = {}
+        for r in sorted((r for r in lines if r["loaded_at"] == v), key=lambda r: r["line_no"]):
+            parts = r["value"].strip(" \t\r\n\x0b\x0c").split(":")
+            while parts and parts[-1] == "":
+                parts.pop()
+            if len(parts) == 3:
+                cur[(parts[0], parts[1])] = parts[2]
+        routes[v] = cur
+    want = {}
+    for r in table(sf001, "shipper_messages"):
+        key = (r["topic"], r["kafka_partition"], r["kafka_offset"])
+        if key in want:
+            continue
+        current = [v for v in versions if v <= r["arrival_time"]]
+        want[key] = None
+        if not current:
+            continue
+        fields = brute_flatten(r["value"])
+        if not fields or "file_name" not in fields or "message" not in fields:
+            continue
+        target = routes[current[-1]].get((r["topic"], fields["file_name"].replace("-", "")))
+        if target and re.fullmatch(r"[^ ]+ [^ ]+", target):
+            ns, sn = target.split(" ")
+            want[key] = (ns, sn, fields["message"], current[-1].replace(tzinfo=None))
+    want = {k: v for k, v in want.items() if v is not None}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in rows_of(live.stream_route_refresh(spark, sf001))}
+    assert got == want
