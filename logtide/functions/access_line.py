@@ -16,7 +16,8 @@ rejected for its numbers or its date; the first failing check is the reason:
 * ``bad_time``   - TIME is not a real ``dd/MMM/yyyy:HH:mm:ss +hhmm`` date.
 
 Extraction runs the pattern once per line (a ``regexp_replace`` to a
-separator-joined string plus ``split``) instead of once per field.
+separator-joined string plus ``split``, which also tells whether the line
+matched) instead of once per field plus once more to validate.
 """
 
 from __future__ import annotations
@@ -45,13 +46,26 @@ _DIGITS = r"^[0-9]+$"
 _LATENCY = r"^[0-9]+(\.[0-9]+)?$"
 
 
-def line_groups(value: Column) -> Column:
-    """ARRAY of the fourteen captured texts, or NULL when the layout does not fit."""
-    fast = F.split(F.regexp_replace(value, LINE_PATTERN, _JOINED), _SEP)
+def joined_groups(value: Column) -> Column:
+    """The fourteen captured texts joined by a separator; the line itself when
+    the layout does not fit (an anchored replace either rewrites all of it or
+    nothing)."""
+    return F.regexp_replace(value, LINE_PATTERN, _JOINED)
+
+
+def line_groups(value: Column, joined: Column | None = None) -> Column:
+    """ARRAY of the fourteen captured texts, or NULL when the layout does not fit.
+
+    ``joined`` is :func:`joined_groups` of ``value``, when already computed. A
+    line without the separator matched exactly when its replacement has one,
+    so the pattern runs once per line; the rare line that contains the
+    separator itself is matched group by group instead.
+    """
+    joined = joined_groups(value) if joined is None else joined
     slow = F.array(*[F.regexp_extract(value, LINE_PATTERN, i) for i in range(1, 15)])
-    return F.when(~value.rlike(LINE_PATTERN), F.lit(None)).when(
-        value.contains(_SEP), slow
-    ).otherwise(fast)
+    return F.when(value.contains(_SEP), F.when(value.rlike(LINE_PATTERN), slow)).when(
+        joined.contains(_SEP), F.split(joined, _SEP)
+    )
 
 
 def parse_groups(groups: Column) -> Column:

@@ -1,9 +1,10 @@
 """Validating, parsing, splitting and encoding envelope lines.
 
 Each function is ``DataFrame -> DataFrame`` and works the same on a batch or a
-streaming frame. The parse is computed once into a ``_p`` struct column; the
-generator (``inline``) around it keeps Catalyst from copying the regex into the
-pushed-down filter, so every line is matched once whatever the caller filters on.
+streaming frame. The pattern's replacement is computed once per line in its own
+projection, and the parse behind a generator (``inline``), which keeps Catalyst
+from copying the regex into pushed-down filters or into each field, so every
+line is matched once whatever the caller filters on.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtide.functions.access_line import line_groups, parse_groups
+from logtide.functions.access_line import joined_groups, line_groups, parse_groups
 from logtide.schemas import LOG_FIELD_NAMES
 
 PARSED_COLUMNS = LOG_FIELD_NAMES + ["create_time"]
@@ -34,7 +35,9 @@ def with_parse(df: DataFrame, value_col: str = "value") -> DataFrame:
     otherwise; the fields of a rejected line are not meaningful.
     """
     keep = [F.col(c) for c in df.columns]
-    grouped = df.select(*keep, F.inline(F.array(F.struct(line_groups(F.col(value_col)).alias("_g")))))
+    joined = df.select(*keep, joined_groups(F.col(value_col)).alias("_j"))
+    groups = line_groups(F.col(value_col), F.col("_j"))
+    grouped = joined.select(*keep, F.inline(F.array(F.struct(groups.alias("_g")))))
     typed = grouped.select(*keep, F.inline(F.array(F.struct(parse_groups(F.col("_g")).alias("_p")))))
     return typed.select(*keep, *[F.col(f"_p.{c}").alias(c) for c in PARSED_COLUMNS + ["reason"]])
 

@@ -190,3 +190,11 @@ def test_create_tables_gives_empty_readable_tables(spark, tmp_path):
     for name, path in paths.items():
         df = read_partitioned(spark, path, schemas.TABLES[name])
         assert df.count() == 0 and df.columns == schemas.TABLES[name].fieldNames()
+
+
+def test_line_holding_the_separator_character_still_parses(spark):
+    from logtide.operators.parsing import accepted, with_parse
+
+    line = GOLDEN.replace("/a HTTP", "/a\u0001b HTTP")
+    row = accepted(with_parse(golden(spark, [line, line.replace(" 200 ", " 20 ")]))).collect()
+    assert len(row) == 1 and row[0].request == "GET /a\u0001b HTTP/1.1" and row[0].status == 200
