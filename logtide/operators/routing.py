@@ -2,8 +2,9 @@
 
 A route line is ``topic:file_name:namespace servername``. The route file is a
 small, hand-maintained configuration; it is broadcast to the join only after
-its row count is checked against ``BROADCAST_ROUTE_LIMIT`` - beyond that the
-join falls back to a shuffle join, which AQE can split on skewed keys.
+its size is checked (:func:`logtide.operators.joins.checked_broadcast`) -
+beyond the limit the join falls back to a shuffle join, which AQE can split on
+skewed keys.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.json_flatten import with_flattened_json
+from logtide.operators.joins import checked_broadcast
 
-BROADCAST_ROUTE_LIMIT = 1_000_000
 ROUTE_KEY = ["topic", "file_key"]
 
 # A usable target: two non-empty tokens separated by one space.
@@ -72,11 +73,6 @@ def version_at(lines: DataFrame, at: Column | None = None) -> DataFrame:
     return lines.where(F.col("loaded_at") == current)
 
 
-def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROUTE_LIMIT) -> DataFrame:
-    """Broadcast ``small`` only when its row count is within ``limit``."""
-    return F.broadcast(small) if small.count() <= limit else small
-
-
 def split_target(target: Column) -> tuple[Column, Column, Column]:
     ok = target.rlike(TARGET_PATTERN)
     parts = F.split(target, " ")

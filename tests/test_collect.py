@@ -226,3 +226,22 @@ def test_merge_and_parse(spark, sf001, tmp_path):
     parsed = C.collected_to_parsed_log(spark, sf001)
     assert 0 < parsed.count() <= merged.count()
     assert parsed.where(F.col("create_time").isNull()).count() == 0
+
+
+def test_broadcast_only_within_checked_size(spark):
+    from logtide.operators.joins import checked_broadcast
+
+    small = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    hinted = checked_broadcast(small)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    plain = checked_broadcast(small, limit=1)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in plain.lower()
+    too_wide = checked_broadcast(small, byte_limit=10)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in too_wide.lower()
+
+
+def test_route_join_is_a_broadcast_hash_join(spark, sf001):
+    from tests.conftest import plan_text
+
+    plan = plan_text(C.route_to_tenant(spark, sf001))
+    assert "BroadcastHashJoin" in plan
