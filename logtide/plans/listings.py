@@ -7,6 +7,7 @@ the stored order gives them); ``list_latest_page`` pages newest first from a
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators.listing import ascending, descending, json_array, listing
@@ -49,14 +50,16 @@ def _raw_candidates(spark, base_dir, namespace, servername):
     return rows, valid
 
 
-def list_raw_log(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n=10):
+def list_raw_log(spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, n: int = 10) -> DataFrame:
     """First ``n`` archived raw lines of a tenant, oldest arrival first, ties by line."""
     rows, valid = _raw_candidates(spark, base_dir, namespace, servername)
     order = [F.col("create_time").asc_nulls_first(), F.col("log").asc_nulls_first()] + [F.col(c) for c in ENVELOPE_KEY]
     return listing(rows, order, LISTED_COLUMNS["nginx_log"], 1, n, key=ENVELOPE_KEY, keep=valid)
 
 
-def list_latest_raw_page(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, start=1, size=10):
+def list_latest_raw_page(
+    spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, start: int = 1, size: int = 10
+) -> DataFrame:
     """A page of a tenant's archived raw lines, newest arrival first, from a 1-based start row."""
     rows, valid = _raw_candidates(spark, base_dir, namespace, servername)
     order = [F.col("create_time").desc_nulls_last(), F.col("log").desc_nulls_last()] + [
@@ -69,28 +72,28 @@ def _tenant_rows(spark, base_dir, table, namespace, servername):
     return read_table(spark, base_dir, table).where(tenant_filter(namespace, servername))
 
 
-def list_parsed_log(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n=10):
+def list_parsed_log(spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, n: int = 10) -> DataFrame:
     """First ``n`` stored parsed rows of a tenant by event time, then ingest time."""
     rows = _tenant_rows(spark, base_dir, "nginx_base_log", namespace, servername)
     order = ascending(["create_time", "update_time"], _BASE_COLUMNS)
     return listing(rows, order, LISTED_COLUMNS["nginx_base_log"], 1, n)
 
 
-def list_status_windows(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n=10):
+def list_status_windows(spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, n: int = 10) -> DataFrame:
     """First ``n`` stored status windows of a tenant by emit time, then status."""
     rows = _tenant_rows(spark, base_dir, "status_real_statics", namespace, servername)
     order = ascending(["create_time", "status"], STATUS_REAL_STATICS.fieldNames())
     return listing(rows, order, LISTED_COLUMNS["status_real_statics"], 1, n)
 
 
-def list_request_windows(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n=10):
+def list_request_windows(spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, n: int = 10) -> DataFrame:
     """First ``n`` stored request windows of a tenant by emit time, then request."""
     rows = _tenant_rows(spark, base_dir, "request_real_statics", namespace, servername)
     order = ascending(["create_time", "request"], REQUEST_REAL_STATICS.fieldNames())
     return listing(rows, order, LISTED_COLUMNS["request_real_statics"], 1, n)
 
 
-def list_request_counts(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, n=10):
+def list_request_counts(spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, n: int = 10) -> DataFrame:
     """First ``n`` batch request counts of a tenant, by request line.
 
     Counts come from one run over the stored log, so they share one run time
@@ -109,7 +112,10 @@ _PAGE_ORDER = {
 }
 
 
-def latest_page(spark, base_dir, table="nginx_base_log", namespace=DEFAULT_NS, servername=DEFAULT_SN, start=1, size=10):
+def latest_page(
+    spark: SparkSession, base_dir: str, table: str = "nginx_base_log", namespace: str = DEFAULT_NS,
+    servername: str = DEFAULT_SN, start: int = 1, size: int = 10,
+) -> DataFrame:
     """Rows ``start`` .. ``start + size - 1`` of a tenant's table, newest first."""
     if table not in _PAGE_ORDER:
         raise ValueError(f"unknown table {table!r}; expected one of {sorted(_PAGE_ORDER)}")
@@ -118,12 +124,17 @@ def latest_page(spark, base_dir, table="nginx_base_log", namespace=DEFAULT_NS, s
     return listing(rows, descending(first, columns), LISTED_COLUMNS[table], start, size)
 
 
-def list_latest_page(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, start=1, size=10):
+def list_latest_page(
+    spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, start: int = 1, size: int = 10
+) -> DataFrame:
     """A page of a tenant's stored parsed rows, newest first, from a 1-based start row."""
     return latest_page(spark, base_dir, "nginx_base_log", namespace, servername, start, size)
 
 
-def listing_json(spark, base_dir, table="nginx_base_log", namespace=DEFAULT_NS, servername=DEFAULT_SN, start=1, size=10):
+def listing_json(
+    spark: SparkSession, base_dir: str, table: str = "nginx_base_log", namespace: str = DEFAULT_NS,
+    servername: str = DEFAULT_SN, start: int = 1, size: int = 10,
+) -> DataFrame:
     """A page of a tenant's rows from ``table`` as one JSON array document."""
     page = latest_page(spark, base_dir, table, namespace, servername, start, size)
     return json_array(page, LISTED_COLUMNS[table])

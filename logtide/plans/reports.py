@@ -27,94 +27,106 @@ def _logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "nginx_base_log")
 
 
-def scan_log_table(spark, base_dir, namespace=DEFAULT_NS, servername=DEFAULT_SN, start=DEFAULT_START, end=DEFAULT_END):
+def scan_log_table(
+    spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN,
+    start: str = DEFAULT_START, end: str = DEFAULT_END,
+) -> DataFrame:
     """One tenant's distinct stored rows in (start, end], seven report columns."""
     return R.scan_rows(_logs(spark, base_dir), namespace, servername, start, end).select(*R.SCAN_COLUMNS)
 
 
-def bucket_time(spark, base_dir, grain="hour", namespace=DEFAULT_NS, servername=DEFAULT_SN, start=DEFAULT_START, end=DEFAULT_END):
+def bucket_time(
+    spark: SparkSession, base_dir: str, grain: str = "hour", namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN,
+    start: str = DEFAULT_START, end: str = DEFAULT_END,
+) -> DataFrame:
     """Scanned rows with the event time replaced by its UTC day, hour or minute label."""
     rows = R.scan_rows(_logs(spark, base_dir), namespace, servername, start, end)
     return R.bucket_rows(rows, grain)
 
 
-def report(spark, base_dir, cmd, grain, namespace=DEFAULT_NS, servername=DEFAULT_SN, start=DEFAULT_START, end=DEFAULT_END):
+def report(
+    spark: SparkSession, base_dir: str, cmd: str, grain: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN,
+    start: str = DEFAULT_START, end: str = DEFAULT_END,
+) -> DataFrame:
     """A report of one tenant: ``cmd`` in pv/uv/avgtime, ``grain`` in day/hour/minute/total."""
     return R.report(_logs(spark, base_dir), cmd, grain, namespace, servername, start, end)
 
 
-def pv_day(spark, base_dir, **kw):
+def pv_day(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Requests per UTC day."""
     return report(spark, base_dir, "pv", "day", **kw)
 
 
-def pv_hour(spark, base_dir, **kw):
+def pv_hour(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Requests per UTC hour."""
     return report(spark, base_dir, "pv", "hour", **kw)
 
 
-def pv_minute(spark, base_dir, **kw):
+def pv_minute(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Requests per UTC minute."""
     return report(spark, base_dir, "pv", "minute", **kw)
 
 
-def pv_total(spark, base_dir, **kw):
+def pv_total(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Requests over the whole range, one row."""
     return report(spark, base_dir, "pv", "total", **kw)
 
 
-def uv_day(spark, base_dir, **kw):
+def uv_day(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Exact distinct client addresses per UTC day."""
     return report(spark, base_dir, "uv", "day", **kw)
 
 
-def uv_hour(spark, base_dir, **kw):
+def uv_hour(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Exact distinct client addresses per UTC hour."""
     return report(spark, base_dir, "uv", "hour", **kw)
 
 
-def uv_minute(spark, base_dir, **kw):
+def uv_minute(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Exact distinct client addresses per UTC minute."""
     return report(spark, base_dir, "uv", "minute", **kw)
 
 
-def uv_total(spark, base_dir, **kw):
+def uv_total(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Distinct client addresses over the whole range (not a sum of buckets)."""
     return report(spark, base_dir, "uv", "total", **kw)
 
 
-def latency_day(spark, base_dir, **kw):
+def latency_day(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Count, sum, max and min of latency per UTC day."""
     return report(spark, base_dir, "avgtime", "day", **kw)
 
 
-def latency_hour(spark, base_dir, **kw):
+def latency_hour(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Count, sum, max and min of latency per UTC hour."""
     return report(spark, base_dir, "avgtime", "hour", **kw)
 
 
-def latency_minute(spark, base_dir, **kw):
+def latency_minute(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Count, sum, max and min of latency per UTC minute."""
     return report(spark, base_dir, "avgtime", "minute", **kw)
 
 
-def latency_total(spark, base_dir, **kw):
+def latency_total(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     """Count, sum, max and min of latency over the whole range, one row."""
     return report(spark, base_dir, "avgtime", "total", **kw)
 
 
-def visitor_hits(spark, base_dir, grain="day", namespace=DEFAULT_NS, servername=DEFAULT_SN, start=DEFAULT_START, end=DEFAULT_END):
+def visitor_hits(
+    spark: SparkSession, base_dir: str, grain: str = "day", namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN,
+    start: str = DEFAULT_START, end: str = DEFAULT_END,
+) -> DataFrame:
     """Hits per bucket and client address for one tenant."""
     rows = R.scan_rows(_logs(spark, base_dir), namespace, servername, start, end)
     return R.visitor_hits(rows, grain)
 
 
-def request_counts_rows(spark, base_dir):
+def request_counts_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits per tenant and whole request line over all distinct stored rows."""
     return R.request_counts(_logs(spark, base_dir).distinct())
 
 
-def request_counts(spark, base_dir, out_dir=None):
+def request_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill ``request_bath_statics``: hits per tenant and request line, stamped with the run time.
 
     The counts are staged once; the stored table and the returned rows both read them.
@@ -125,12 +137,12 @@ def request_counts(spark, base_dir, out_dir=None):
     return staged.select("namespace", "servername", "request", "num")
 
 
-def all_tenants_daily_summary(spark, base_dir):
+def all_tenants_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per tenant and UTC day: pv, exact uv and latency statistics over the whole log."""
     return R.daily_summary(_logs(spark, base_dir).distinct())
 
 
-def uv_day_approx(spark, base_dir):
+def uv_day_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct visitors per tenant and UTC day, at bounded memory per group."""
     return R.daily_uv_estimate(_logs(spark, base_dir))
 

@@ -164,3 +164,13 @@ def test_stream_route_refresh_matches_brute_force(spark, sf001):
     want = {k: v for k, v in want.items() if v is not None}
     got = {tuple(r[:3]): tuple(r[3:]) for r in rows_of(live.stream_route_refresh(spark, sf001))}
     assert got == want
+
+
+def test_ingest_with_date_folders_equals_tenant_folders(spark, odd, tmp_path):
+    src = str(tmp_path / "src")
+    for path, piece in split_table(odd, "envelopes", src, 2, repeat_tail=10):
+        pq.write_table(piece, path)
+    by_tenant = live.ingest_envelope_stream(spark, src, out_dir=str(tmp_path / "a"))
+    by_date = live.ingest_envelope_stream(spark, src, out_dir=str(tmp_path / "b"), tenant_folders=False)
+    assert sorted(rows_of(by_tenant.drop("update_time"))) == sorted(rows_of(by_date.drop("update_time")))
+    assert not os.path.exists(str(tmp_path / "b" / "nginx_base_log" / "batch_id=0" / "namespace=mart"))
