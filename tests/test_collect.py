@@ -245,3 +245,16 @@ def test_route_join_is_a_broadcast_hash_join(spark, sf001):
 
     plan = plan_text(C.route_to_tenant(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_collected_to_parsed_log_matches_brute_force(spark, sf001):
+    from tests.test_ingest import brute_parse
+
+    merged = {(r.source, r.ref): r.value for r in C.merged_lines(spark, sf001).collect()}
+    want = {}
+    for key, value in merged.items():
+        reason, fields = brute_parse(value)
+        if reason is None:
+            want[key] = fields
+    got = {(r[0], r[1]): tuple(r[2:]) for r in rows_of(C.collected_to_parsed_log(spark, sf001))}
+    assert got == want

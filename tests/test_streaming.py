@@ -174,3 +174,14 @@ def test_ingest_with_date_folders_equals_tenant_folders(spark, odd, tmp_path):
     by_date = live.ingest_envelope_stream(spark, src, out_dir=str(tmp_path / "b"), tenant_folders=False)
     assert sorted(rows_of(by_tenant.drop("update_time"))) == sorted(rows_of(by_date.drop("update_time")))
     assert not os.path.exists(str(tmp_path / "b" / "nginx_base_log" / "batch_id=0" / "namespace=mart"))
+
+
+def test_status_windows_on_ingest_time(spark, odd, tmp_path):
+    src = str(tmp_path / "src")
+    for path, piece in split_table(odd, "nginx_base_log", src, 2, repeat_tail=20):
+        pq.write_table(piece, path)
+    got = live.stream_status_counts(spark, src, time_col="update_time", out_dir=str(tmp_path / "run"))
+    sql = live.STREAM_STATUS_COUNTS_SQL.replace("epoch_us(create_time)", "epoch_us(update_time)")
+    assert_matches_sql(got, sql, odd)
+    with pytest.raises(ValueError):
+        live.stream_status_counts(spark, src, time_col="arrival_time")
