@@ -158,7 +158,7 @@ def collected_to_parsed_log(spark: SparkSession, base_dir: str, prefix: str = ""
     return accepted(with_parse(merged)).select("source", "ref", *PARSED_COLUMNS)
 
 
-# -- reference SQL ---------------------------------------------------------
+# -- the same results in SQL (DuckDB dialect), for tests --------------------
 
 # Routes of the latest route file version; the highest line wins per key.
 LOAD_ROUTES_SQL = """

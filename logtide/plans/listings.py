@@ -140,7 +140,7 @@ def listing_json(
     return json_array(page, LISTED_COLUMNS[table])
 
 
-# -- reference SQL ---------------------------------------------------------
+# -- the same results in SQL (DuckDB dialect), for tests --------------------
 
 _T = "namespace = 'mart' AND servername = 'storefront'"
 _BASE_REST = ", ".join(c for c in _BASE_COLUMNS if c not in ("create_time", "update_time"))

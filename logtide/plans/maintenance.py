@@ -71,7 +71,7 @@ def dedupe_parsed_log(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _write_partitioned(rows, table_path(run, "nginx_base_log"))
 
 
-# -- reference SQL ---------------------------------------------------------
+# -- the same results in SQL (DuckDB dialect), for tests --------------------
 
 # Latest emission per status window.
 COMPACT_STATUS_WINDOWS_SQL = (

@@ -147,7 +147,7 @@ def uv_day_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.daily_uv_estimate(_logs(spark, base_dir))
 
 
-# -- reference SQL ---------------------------------------------------------
+# -- the same results in SQL (DuckDB dialect), for tests --------------------
 
 _IN_RANGE = (
     "namespace = 'mart' AND servername = 'storefront' "
