@@ -185,3 +185,20 @@ def test_status_windows_on_ingest_time(spark, odd, tmp_path):
     assert_matches_sql(got, sql, odd)
     with pytest.raises(ValueError):
         live.stream_status_counts(spark, src, time_col="arrival_time")
+
+
+def test_long_running_ingest_restarts_without_loss_or_repeats(spark, odd, tmp_path):
+    from logtide.sources.tables import stream_table
+
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    files = split_table(odd, "envelopes", src, 2, sort_key="arrival_time", repeat_tail=30)
+    pq.write_table(files[0][1], files[0][0])
+    query = live.start_ingest(spark, stream_table(spark, src, "envelopes"), run, trigger_seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    pq.write_table(files[1][1], files[1][0])
+    query = live.start_ingest(spark, stream_table(spark, src, "envelopes"), run, trigger_seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    stored = spark.read.parquet(os.path.join(run, "nginx_base_log"))
+    assert stored.count() == ingest.parse_access_log(spark, odd).count()
