@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.functions.timelabels import utc_label
 from logtide.operators import reports as R
 from logtide.session import new_run_dir, table_path
 from logtide.sources.tables import append_partitioned, read_table, stage
@@ -142,6 +143,18 @@ def all_tenants_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.daily_summary(_logs(spark, base_dir).distinct())
 
 
+def status_class_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per tenant, UTC day and status class (2xx, 3xx, 4xx, 5xx ...)
+    over all distinct stored rows: the daily rollup of the live status-class
+    windows."""
+    rows = _logs(spark, base_dir).distinct()
+    cls = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
+    day = utc_label(F.col("create_time"), "day")
+    return rows.groupBy("namespace", "servername", day.alias("create_time"), cls.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("num")
+    )
+
+
 def uv_day_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct visitors per tenant and UTC day, at bounded memory per group."""
     return R.daily_uv_estimate(_logs(spark, base_dir))
@@ -208,3 +221,10 @@ ALL_TENANTS_DAILY_SUMMARY_SQL = (
     "max(upstreamresponsetime) AS maxtime, min(upstreamresponsetime) AS mintime "
     "FROM (SELECT DISTINCT * FROM nginx_base_log) GROUP BY 1, 2, 3"
 )
+
+# Requests per tenant, day and status class over all distinct rows.
+STATUS_CLASS_DAY_SQL = (
+    f"SELECT namespace, servername, {_label_sql('day')} AS create_time, "
+    "CAST(floor(status / 100) AS BIGINT) || 'xx' AS status_class, count(*) AS num "
+    "FROM (SELECT DISTINCT * FROM nginx_base_log) GROUP BY 1, 2, 3, 4"
+)

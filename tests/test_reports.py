@@ -16,6 +16,7 @@ CASES = [
     ("scan_log_table", P.SCAN_LOG_TABLE_SQL), ("bucket_time", P.BUCKET_TIME_SQL),
     ("visitor_hits", P.VISITOR_HITS_SQL), ("request_counts_rows", P.REQUEST_COUNTS_SQL),
     ("all_tenants_daily_summary", P.ALL_TENANTS_DAILY_SUMMARY_SQL),
+    ("status_class_day", P.STATUS_CLASS_DAY_SQL),
 ]
 
 
