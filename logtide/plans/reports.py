@@ -175,7 +175,13 @@ def _label_sql(grain: str) -> str:
     return f"strftime(create_time AT TIME ZONE 'UTC', '{_FORMATS[grain]}')"
 
 
-_LATENCY_SQL = "count(*) AS totalnum, sum(upstreamresponsetime) AS totaltime, max(upstreamresponsetime) AS maxtime, min(upstreamresponsetime) AS mintime"
+# Latency sums add each value's shortest decimal form exactly, as the jobs do, so
+# the result does not depend on row order and matches digit for digit.
+_EXACT_SUM = "CAST(CAST(sum(CAST(CAST(upstreamresponsetime AS VARCHAR) AS DECIMAL(24,15))) AS VARCHAR) AS DOUBLE)"
+_LATENCY_SQL = (
+    f"count(*) AS totalnum, {_EXACT_SUM} AS totaltime, max(upstreamresponsetime) AS maxtime, "
+    "min(upstreamresponsetime) AS mintime"
+)
 
 # Page views per bucket for the default tenant and range.
 PV_DAY_SQL = f"SELECT {_label_sql('day')} AS create_time, count(*) AS totalnum FROM {_SCANNED} GROUP BY 1"
@@ -217,7 +223,7 @@ REQUEST_COUNTS_SQL = (
 # Daily pv, uv and latency per tenant over all distinct rows.
 ALL_TENANTS_DAILY_SUMMARY_SQL = (
     f"SELECT namespace, servername, {_label_sql('day')} AS create_time, count(*) AS pv, "
-    "count(DISTINCT remoteaddr) AS uv, sum(upstreamresponsetime) AS totaltime, "
+    f"count(DISTINCT remoteaddr) AS uv, {_EXACT_SUM} AS totaltime, "
     "max(upstreamresponsetime) AS maxtime, min(upstreamresponsetime) AS mintime "
     "FROM (SELECT DISTINCT * FROM nginx_base_log) GROUP BY 1, 2, 3"
 )
