@@ -16,7 +16,7 @@ from logtide.sources.tables import read_partitioned, read_table, write_partition
 
 
 def _write_partitioned(df: DataFrame, path: str) -> DataFrame:
-    write_partitioned(df, path, mode="overwrite")
+    write_partitioned(df, path, mode="errorifexists")
     return read_partitioned(df.sparkSession, path, df.schema)
 
 
@@ -42,7 +42,7 @@ def _write_by_key(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Write ``df`` range-partitioned and sorted on ``key``: one window per row,
     contiguous key ranges per file, so lookups by tenant and window prune well."""
     cols = [F.col(c) for c in key]
-    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

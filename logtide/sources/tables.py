@@ -92,8 +92,9 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
     Later steps read the written files instead of recomputing the lineage, and a
     lost executor costs a re-read rather than a re-run of everything upstream.
+    An existing ``path`` is an error: nothing already there is replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
