@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtide.llm.expressions import once
 from logtide.llm.storage import documents, staged
 
 BLOCKS = 1 << 16
@@ -66,6 +67,7 @@ def balanced_cuts(sizes: Column, shards: int, capacity: Column, latest: Column)
     ``latest`` holds the cuts of the same fill from the far end: a shard may
     end early only if the rest still fits into the shards that are left.
     """
+    count = F.size(sizes)
     start = F.struct(
         F.lit(0).alias("at"), F.lit(0).cast("long").alias("filled"), _sum(sizes).alias("left"),
         F.array().cast("array<int>").alias("cuts"),
@@ -73,7 +75,7 @@ def balanced_cuts(sizes: Column, shards: int, capacity: Column, latest: Column)
 
     def add(state: Column, size: Column) -> Column:
         after = shards - 1 - F.size(state["cuts"])
-        rest_fits = F.size(sizes) - state["at"] <= F.coalesce(F.get(latest, after - 1), F.size(sizes))
+        rest_fits = count - state["at"] <= F.coalesce(F.get(latest, after - 1), count)
         share = (state["filled"] + state["left"]) / (after + 1)
         even = (after > 0) & rest_fits & (state["filled"] > 0) & (state["filled"] + size / 2 > share)
         cut = even | (state["filled"] + size > capacity)
@@ -93,17 +95,25 @@ def plan_shards(blocks: DataFrame, shards: int) -> DataFrame:
     Blocks of more than half a shard come first, largest first, so that what
     follows can even out around them.
     """
-    one = blocks.agg(F.collect_list(F.struct("block", F.col("size").cast("long").alias("size"))).alias("blocks"))
-    total = _sum(F.transform("blocks", lambda b: b["size"]))
-    order = lambda b: F.struct(
-        F.when(b["size"] * 2 * shards > F.col("total"), -b["size"]).otherwise(0).alias("rank"), b["block"], b["size"]
-    )
-    one = one.withColumn("total", total).select(F.array_sort(F.transform("blocks", order)).alias("blocks"))
-    one = one.withColumn("sizes", F.transform("blocks", lambda b: b["size"]))
-    one = one.withColumn("capacity", smallest_capacity(F.col("sizes"), shards))
-    one = one.withColumn("latest", _greedy_cuts(F.reverse("sizes"), F.col("capacity")))
-    one = one.withColumn("cuts", balanced_cuts(F.col("sizes"), shards, F.col("capacity"), F.col("latest")))
-    return one.select("cuts", F.posexplode("blocks").alias("at", "b")).select(
+    listed = F.collect_list(F.struct("block", F.col("size").cast("long").alias("size")))
+
+    def order(blocks: Column) -> Column:
+        rank = lambda total: lambda b: F.struct(
+            F.when(b["size"] * 2 * shards > total, -b["size"]).otherwise(0).alias("rank"), b["block"], b["size"]
+        )
+        return once(_sum(F.transform(blocks, lambda b: b["size"])), lambda total: F.array_sort(F.transform(blocks, rank(total))))
+
+    def cut(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda b: b["size"])
+        return once(sizes, lambda sizes: once(smallest_capacity(sizes, shards), lambda capacity: within(sizes, capacity)))
+
+    def within(sizes: Column, capacity: Column) -> Column:
+        latest = _greedy_cuts(F.reverse(sizes), capacity)
+        return once(latest, lambda latest: balanced_cuts(sizes, shards, capacity, latest))
+
+    ordered = blocks.agg(listed.alias("blocks")).select(once(F.col("blocks"), order).alias("blocks"))
+    cuts = ordered.select(once(F.col("blocks"), lambda b: F.struct(b.alias("blocks"), cut(b).alias("cuts"))).alias("plan"))
+    return cuts.select("plan.cuts", F.posexplode("plan.blocks").alias("at", "b")).select(
         "b.block", F.size(F.filter("cuts", lambda cut: cut <= F.col("at"))).alias("shard")
     )
 
@@ -111,16 +121,15 @@ def plan_shards(blocks: DataFrame, shards: int) -> DataFrame:
 def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     """Put every row into one of ``shards`` shards: ``doc_id, size, text_crc32, shard, slot``.
 
-    A row's size is the UTF-8 length of its text plus 8; a null text has
-    length 0 and the checksum of an empty one. Equal texts, nulls too, share a
-    shard. ``slot`` numbers a shard's rows from 0 without gaps.
+    A row's size is the UTF-8 length of its text plus 8; a null text counts
+    as empty. Equal texts share a shard. ``slot`` numbers a shard's rows from 0 without gaps.
     """
     rows = staged(
         docs.select(
             "doc_id",
             (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
             F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-            F.pmod(F.xxhash64("text"), F.lit(BLOCKS)).cast("int").alias("block"),
+            F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(BLOCKS)).cast("int").alias("block"),
         ),
         "shards",
     )
