@@ -153,7 +153,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[
     usable = counted.filter(~fails_basics(F.col("counts")))
     found = usable.select("doc_id", "quality", F.array(*features(F.col("counts")).values()).alias("x")).collect()
     found.sort(key=lambda r: (r["doc_id"], r["quality"], r["x"]))
-    rows = np.array([r["x"] for r in found], float).reshape(len(found), -1)
+    rows = np.array([r["x"] for r in found], float)
     return learn_list(rows, np.array([r["quality"] == 0 for r in found], bool))
 
 
