@@ -26,8 +26,9 @@ from logtide.llm.storage import documents, staged
 
 #: The most words in the table that each task holds.
 TABLE_WORDS = 1 << 18
-#: Further words that a task remembers while it runs, and their greatest length in bytes.
-REMEMBERED_WORDS = 1 << 19
+#: Further words that a task remembers while it runs, more where it has no table, and their greatest length in bytes.
+REMEMBERED_WORDS = 1 << 17
+REMEMBERED_ALONE = 1 << 19
 LONGEST_REMEMBERED = 64
 
 
@@ -48,6 +49,7 @@ class WordEncoder:
         self.tokenizer = load_tokenizer(path)
         self.table = table or {}
         self.known = dict(self.table)
+        self.most = len(table) + REMEMBERED_WORDS if table else REMEMBERED_ALONE
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         words = list(words)
@@ -61,7 +63,7 @@ class WordEncoder:
             if new:
                 self.known.update(new)
             yield b"".join(map(self.known.__getitem__, words))
-            if len(self.known) > len(self.table) + REMEMBERED_WORDS:
+            if len(self.known) > self.most:
                 self.known = dict(self.table)
             for word in new:
                 if len(word) > LONGEST_REMEMBERED:
