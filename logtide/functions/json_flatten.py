@@ -78,6 +78,19 @@ def _next_level(items: Column) -> Column:
     return F.flatten(F.transform(nested, lambda e: _entries(_as_object(e["v"]), e["path"])))
 
 
+def _whole_value(text: Column) -> Column:
+    """The one JSON value that makes up the text, else NULL.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array and as the only member of an object: text after the
+    value breaks at least one of them.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & (F.size(_as_object(member)) == 1)
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def with_flattened_json(df: DataFrame, value_col: str, out_col: str = "fields", max_depth: int = MAX_DEPTH) -> DataFrame:
     """Add ``out_col``: MAP<STRING,STRING> of leaf name -> text of ``value_col``.
 
@@ -86,7 +99,7 @@ def with_flattened_json(df: DataFrame, value_col: str, out_col: str = "fields",
     """
     keep = [F.col(c) for c in df.columns]
     text = F.coalesce(F.col(value_col), F.lit(""))
-    step = df.select(*keep, text.alias("_jt"), F.try_parse_json(text).alias("_jp"))
+    step = df.select(*keep, text.alias("_jt"), _whole_value(text).alias("_jp"))
     step = step.select(*keep, "_jt", "_jp", _entries(_as_object(F.col("_jp"))).alias("_items"))
     step = step.select(*keep, "_jt", "_jp", "_items", F.array().cast(_LEAVES_TYPE).alias("_leaves"))
     for depth in range(1, max_depth + 1):
@@ -107,7 +120,8 @@ def with_flattened_json(df: DataFrame, value_col: str, out_col: str = "fields",
         .when(too_deep, F.lit(None).cast("map<string,string>"))
         .otherwise(as_map)
     )
-    return step.select(*keep, fields.alias(out_col))
+    # A generator keeps later filters from repeating the whole expression at every level.
+    return step.select(*keep, F.inline(F.array(F.struct(fields.alias(out_col)))))
 
 
 _LEAVES_TYPE = "array<struct<depth:int,path:array<string>,text:string>>"

@@ -14,6 +14,9 @@ SECONDS_PER_DAY = 86400
 # Report grains and the label each one produces.
 GRAINS = ("day", "hour", "minute")
 
+#: Options of ``to_json`` that tell rows apart by NULLs and to the microsecond, whatever the session's time zone.
+FULL_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def _two(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")

@@ -30,9 +30,6 @@ COMMANDS = ("pv", "uv", "avgtime")
 SCAN_COLUMNS = ["namespace", "servername", "remoteaddr", "request", "status", "upstreamresponsetime", "create_time"]
 LATENCY = "upstreamresponsetime"
 
-# Latency is summed as an exact decimal, so a sum never depends on row order.
-_SUM_TYPE = "decimal(24,15)"
-
 
 def utc_instant(text: str) -> dt.datetime:
     """A 'yyyy-MM-dd HH:mm:ss' bound read as a UTC instant."""
@@ -108,7 +105,7 @@ def latency_measures() -> list[Column]:
     lat = F.col(LATENCY)
     return [
         F.count(F.lit(1)).alias("totalnum"),
-        F.sum(lat.cast(_SUM_TYPE)).cast("double").alias("totaltime"),
+        F.sum(lat).alias("totaltime"),
         F.max(lat).alias("maxtime"),
         F.min(lat).alias("mintime"),
     ]
@@ -176,7 +173,7 @@ def daily_summary(rows: DataFrame) -> DataFrame:
     return rows.groupBy("namespace", "servername", utc_label(F.col("create_time"), "day").alias("create_time")).agg(
         F.count(F.lit(1)).alias("pv"),
         F.count_distinct(F.col("remoteaddr")).alias("uv"),
-        F.sum(lat.cast(_SUM_TYPE)).cast("double").alias("totaltime"),
+        F.sum(lat).alias("totaltime"),
         F.max(lat).alias("maxtime"),
         F.min(lat).alias("mintime"),
     )

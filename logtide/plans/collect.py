@@ -86,7 +86,7 @@ def ingest_pushed_forms(spark: SparkSession, base_dir: str, out_dir: str | None
     quarantine both read it.
     """
     run = out_dir or new_run_dir(spark, "ingest_pushed_forms")
-    staged = stage(_forms(spark, base_dir).drop("body", "_bytes"), os.path.join(run, "staged"))
+    staged = stage(_forms(spark, base_dir).drop("body", "_bytes"), os.path.join(run, "_staged"))
     staged.where(F.col("reason").isNotNull()).select("form_id", "received_at", "reason").write.mode("append").parquet(
         os.path.join(run, "quarantine")
     )
@@ -147,7 +147,7 @@ def merge_collected_sources(
 ) -> DataFrame:
     """Union of every collector's tagged lines, published as envelopes to the unified topic."""
     run = out_dir or new_run_dir(spark, "merge_collected_sources")
-    staged = stage(merged_lines(spark, base_dir, prefix, namespace, servername), os.path.join(run, "staged"))
+    staged = stage(merged_lines(spark, base_dir, prefix, namespace, servername), os.path.join(run, "_staged"))
     publish(staged, os.path.join(run, "unified_topic"))
     return staged
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logtide.functions.timelabels import utc_label
 from logtide.operators import reports as R
 from logtide.session import new_run_dir, table_path
-from logtide.sources.tables import append_partitioned, read_table, stage
+from logtide.sources.tables import append_log, read_table, stage
 
 DEFAULT_NS, DEFAULT_SN = "mart", "storefront"
 DEFAULT_START, DEFAULT_END = "2026-03-01 00:00:00", "2026-03-15 00:00:00"
@@ -133,8 +133,8 @@ def request_counts(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     The counts are staged once; the stored table and the returned rows both read them.
     """
     run = out_dir or new_run_dir(spark, "request_counts")
-    staged = stage(request_counts_rows(spark, base_dir).withColumn("create_time", F.current_timestamp()), os.path.join(run, "staged"))
-    append_partitioned(staged, table_path(run, "request_bath_statics"))
+    staged = stage(request_counts_rows(spark, base_dir).withColumn("create_time", F.current_timestamp()), os.path.join(run, "_staged"))
+    append_log(staged, table_path(run, "request_bath_statics"))
     return staged.select("namespace", "servername", "request", "num")
 
 

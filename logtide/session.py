@@ -9,7 +9,6 @@ share state by accident.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,34 +18,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
     Looks at the session conf first and then at the SparkContext, which is
-    where ``SparkContext.setCheckpointDir`` records it. A local-mode session
-    (one machine, nothing shared) without a setting gets a fresh scratch folder;
-    a cluster session without one is an error.
+    where ``SparkContext.setCheckpointDir`` records it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root and _is_local(spark):
-        root = tempfile.mkdtemp(prefix="logtide-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root
 
 
-def _is_local(spark: SparkSession) -> bool:
-    try:
-        master = spark.sparkContext.master
-    except Exception:
-        master = spark.conf.get("spark.master", "")
-    return str(master).startswith("local")
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "logtide", job, uuid.uuid4().hex)

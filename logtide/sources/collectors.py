@@ -80,6 +80,7 @@ def form_fields(df: DataFrame) -> DataFrame:
     bad = (
         F.col("_bytes").isNull()
         | ~F.is_valid_utf8(text)
+        | text.rlike("%(?![0-9A-Fa-f]{2})")
         | F.exists(names, lambda n: n.isNull())
         | F.exists(values, lambda v: v.isNull())
         | undecodable

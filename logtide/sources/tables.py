@@ -7,6 +7,8 @@ batch read and a file-stream read of the same folder agree.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from logtide.session import table_path
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of table ``name`` stored under ``base_dir``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(schema.fieldNames())
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,6 +40,43 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.parquet(path)
 
 
+BATCH_COL = "batch_id"
+
+
+def new_load_id() -> int:
+    """A slice number for a batch load, negative so that it never meets one of a stream."""
+    return -(uuid.uuid4().int >> 66)
+
+
+def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill the folder ``path``, once and completely or not at all.
+
+    Each attempt writes to a hidden folder of its own, which takes its final
+    name when every task has ended well. A failed attempt leaves nothing that
+    readers see; a repeated one finds the folder and keeps it.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    attempt = hadoop.Path(os.path.join(os.path.dirname(path), "_attempts", uuid.uuid4().hex))
+    write(attempt.toString())
+    if not files.rename(attempt, target):
+        raise OSError(f"could not commit {path}")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
+    """Append the slice ``<path>/batch_id=N`` to a table, unless it is there.
+
+    Rows are spread by ranges of ``partition_by`` and ``order_by``, so a value
+    that holds most of them is written by several tasks.
+    """
+    columns = [*partition_by, *[c for c in order_by if c not in partition_by]]
+    out = df.repartitionByRange(*columns).sortWithinPartitions(*columns) if columns else df
+    commit_folder(df.sparkSession, os.path.join(path, f"{BATCH_COL}={batch_id}"), out.write.partitionBy(*partition_by).parquet)
+
+
 def with_dt(df: DataFrame, time_col: str = "create_time") -> DataFrame:
     """Add the ``dt`` partition column: the UTC calendar date of ``time_col``."""
     return df.withColumn("dt", utc_date(F.col(time_col)))
@@ -61,9 +101,9 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append", time_col:
     )
 
 
-def append_partitioned(df: DataFrame, path: str, time_col: str = "create_time") -> None:
-    """Append rows to a stored table laid out by tenant and UTC date."""
-    write_partitioned(df, path, "append", time_col)
+def append_log(df: DataFrame, path: str) -> None:
+    """Append a batch load to a standing log table, next to what streams and earlier loads stored."""
+    write_batch(with_dt(df), path, new_load_id(), schemas.PARTITION_COLUMNS, ["create_time"])
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -88,14 +128,14 @@ def create_tables(spark: SparkSession, location: str) -> dict[str, str]:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` once and return a read of it.
+    """Write ``df`` once to a folder of its own below ``path`` and return a read of it.
 
     Later steps read the written files instead of recomputing the lineage, and a
     lost executor costs a re-read rather than a re-run of everything upstream.
-    An existing ``path`` is an error: nothing already there is replaced.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    own = os.path.join(path, uuid.uuid4().hex)
+    df.write.parquet(own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
 
 
 def read_stored_log(spark: SparkSession, path: str) -> DataFrame:

@@ -65,7 +65,7 @@ def test_ingest_stream_equals_batch_parse(spark, odd, tmp_path):
     stored = live.ingest_envelope_stream(spark, src, out_dir=run)
     batch = ingest.parse_access_log(spark, odd).drop("kafka_partition", "kafka_offset")
     assert_rows_equal(rows_of(stored.drop("update_time")), rows_of(batch))
-    raw = spark.read.parquet(os.path.join(run, "nginx_log"))
+    raw = spark.read.parquet(os.path.join(run, "nginx_log.parquet"))
     assert raw.count() == stored.count()
     quarantine = spark.read.parquet(os.path.join(run, "quarantine"))
     assert quarantine.count() == ingest.reject_lines(spark, odd).count()
@@ -118,7 +118,7 @@ def test_fanout_feeds_every_sink_from_one_parse(spark, odd, tmp_path):
     for path, piece in files:
         pq.write_table(piece, path)
     run = live.run_live_sinks(spark, src, out_dir=str(tmp_path / "run"))
-    stored = spark.read.parquet(os.path.join(run, "nginx_base_log"))
+    stored = spark.read.parquet(os.path.join(run, "nginx_base_log.parquet"))
     assert stored.count() == ingest.parse_access_log(spark, odd).count()
     emitted = spark.read.parquet(os.path.join(run, "status_real_statics"))
     windows = live.live_status_windows(spark, src, out_dir=str(tmp_path / "alone"))
@@ -173,7 +173,7 @@ def test_ingest_with_date_folders_equals_tenant_folders(spark, odd, tmp_path):
     by_tenant = live.ingest_envelope_stream(spark, src, out_dir=str(tmp_path / "a"))
     by_date = live.ingest_envelope_stream(spark, src, out_dir=str(tmp_path / "b"), tenant_folders=False)
     assert sorted(rows_of(by_tenant.drop("update_time"))) == sorted(rows_of(by_date.drop("update_time")))
-    assert not os.path.exists(str(tmp_path / "b" / "nginx_base_log" / "batch_id=0" / "namespace=mart"))
+    assert not os.path.exists(str(tmp_path / "b" / "nginx_base_log.parquet" / "batch_id=0" / "namespace=mart"))
 
 
 def test_status_windows_on_ingest_time(spark, odd, tmp_path):
@@ -200,5 +200,5 @@ def test_long_running_ingest_restarts_without_loss_or_repeats(spark, odd, tmp_pa
     query = live.start_ingest(spark, stream_table(spark, src, "envelopes"), run, trigger_seconds=1)
     query.processAllAvailable()
     query.stop()
-    stored = spark.read.parquet(os.path.join(run, "nginx_base_log"))
+    stored = spark.read.parquet(os.path.join(run, "nginx_base_log.parquet"))
     assert stored.count() == ingest.parse_access_log(spark, odd).count()
