@@ -169,7 +169,7 @@ def test_raw_log_archive_writes_partitioned_table(spark, sf001, tmp_path):
     rows = ingest.raw_log_archive(spark, sf001, out_dir=str(tmp_path))
     stored = spark.read.parquet(os.path.join(str(tmp_path), "nginx_log.parquet"))
     assert stored.count() == rows.count() == ingest.filter_valid_lines(spark, sf001).count()
-    assert set(stored.columns) == {"namespace", "servername", "create_time", "log", "dt"}
+    assert set(stored.columns) == {"namespace", "servername", "create_time", "log", "dt", "batch_id"}
 
 
 def test_read_log_files_tags_every_line(spark, tmp_path):

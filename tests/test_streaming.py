@@ -91,7 +91,7 @@ def test_live_status_windows_equal_batch(spark, odd, tmp_path):
     con.execute("SET TimeZone = 'UTC'")
     want = [tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r) for r in con.execute(sql).fetchall()]
     assert_rows_equal(rows_of(got), want)
-    emitted = spark.read.parquet(os.path.join(run, "status_real_statics"))
+    emitted = spark.read.parquet(os.path.join(run, "status_real_statics.parquet"))
     assert emitted.count() >= got.count()
     points = spark.read.text(os.path.join(run, "points"))
     assert points.count() == emitted.count()
@@ -120,14 +120,14 @@ def test_fanout_feeds_every_sink_from_one_parse(spark, odd, tmp_path):
     run = live.run_live_sinks(spark, src, out_dir=str(tmp_path / "run"))
     stored = spark.read.parquet(os.path.join(run, "nginx_base_log.parquet"))
     assert stored.count() == ingest.parse_access_log(spark, odd).count()
-    emitted = spark.read.parquet(os.path.join(run, "status_real_statics"))
+    emitted = spark.read.parquet(os.path.join(run, "status_real_statics.parquet"))
     windows = live.live_status_windows(spark, src, out_dir=str(tmp_path / "alone"))
     from logtide.plans.maintenance import compact_status_rows
 
     latest = compact_status_rows(emitted.drop("batch_id"))
     assert sorted(rows_of(latest)) == sorted(rows_of(windows))
     points = spark.read.text(os.path.join(run, "points", "request_real_statics"))
-    assert points.count() == spark.read.parquet(os.path.join(run, "request_real_statics")).count()
+    assert points.count() == spark.read.parquet(os.path.join(run, "request_real_statics.parquet")).count()
 
 
 def test_stream_route_refresh_matches_brute_force(spark, sf001):
