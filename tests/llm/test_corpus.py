@@ -7,10 +7,10 @@ import math
 import os
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -89,8 +89,6 @@ def test_every_three_bit_change_shares_a_key():
         changed = [int(p) ^ int(np.bitwise_or.reduce(np.uint64(1) << pick.choice(64, flips, False).astype(np.uint64)).astype(np.int64)) for p in prints]
         keys = defaultdict(set)
         for side, values in enumerate((prints, np.array(changed))):
-            import pyarrow as pa
-
             for batch in near_copies._keys([pa.record_batch({"fingerprint": values})]):
                 where = {int(v): k for k, v in enumerate(values)}
                 for key, value in zip(batch["key"].to_pylist(), batch["fingerprint"].to_pylist()):
@@ -171,10 +169,7 @@ def test_section_tokens_add_up(odd_docs, make_docs):
         found[r.doc_id] += r.n_tokens
     encoding: tiktoken.Encoding = token_counts.load_encoding(RANKS)[0]
     assert found == {r.doc_id: len(encoding.encode_ordinary(r.text or "")) for r in docs.collect()}
-    # "One line." and two breaks are a word, a word, a stop and a token for both breaks, which begins in the first line
-    assert [r.n_tokens for r in sorted(rows, key=lambda r: r.section) if r.doc_id == 50][:2] == [5, 0] or sum(
-        r.n_tokens for r in rows if r.doc_id == 50
-    ) == found[50]
+    assert sum(r.n_chars for r in rows if r.doc_id == 50) == len("One line.\n\n  Two lines,\nthree")
 
 
 def test_licenses_are_found_anywhere(make_docs, odd_docs):
@@ -257,6 +252,7 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert packed.select("doc_id").distinct().count() == kept.count()
 
 
-def test_tail_probabilities_are_finite():
-    assert math.isfinite(text_scores.spelling.spelling_log10(np.zeros((2, text_scores.spelling.SLOTS), np.int32), text_scores.spelling.fit_mixer(np.zeros((2, text_scores.spelling.SLOTS), np.int32), []), [b""], np.array([False]))[0])
-    assert zlib.crc32(b"") == 0
+def test_untrained_spelling_is_finite():
+    counts = np.zeros((2, text_scores.spelling.SLOTS), np.int32)
+    mixer = text_scores.spelling.fit_mixer(counts, [])
+    assert math.isfinite(text_scores.spelling.spelling_log10(counts, mixer, [b""], np.array([False]))[0])
