@@ -59,9 +59,9 @@ class WordEncoder:
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         for text in texts:
             words = (text or "").encode().split()  # at ASCII white space
-            new = self.encode_words({w for w in words if w not in self.known})
+            new = set(words).difference(self.known)
             if new:
-                self.known.update(new)
+                self.known.update(self.encode_words(new))
             yield b"".join(map(self.known.__getitem__, words))
             if len(self.known) > self.most:
                 self.known = dict(self.table)
