@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from logtide.llm.storage import documents, staged
@@ -30,6 +31,8 @@ TABLE_WORDS = 1 << 18
 REMEMBERED_WORDS = 1 << 17
 REMEMBERED_ALONE = 1 << 19
 LONGEST_REMEMBERED = 64
+#: Texts that are encoded and decoded at a time.
+TEXT_BATCH = 500
 
 
 @cache
@@ -124,27 +127,52 @@ def encode_text(spark: SparkSession, tokenizer_path: str, table: dict[bytes, byt
     return encode
 
 
+@cache
+def load_pieces(tokenizer_path: str) -> np.ndarray:
+    """The vocabulary's piece for each id."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    return np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
+
+
+def join_pieces(pieces: np.ndarray, ids: bytes) -> str:
+    return " ".join(pieces[np.frombuffer(ids, "<u4")])
+
+
 def decode_ids(tokenizer_path: str):
     """A column function from ids as binary to text: the vocabulary's piece for each id, joined by spaces."""
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
-        for ids in batches:
-            yield pd.Series([" ".join(pieces[np.frombuffer(i, "<u4")]) for i in ids], dtype=object)
+    def decode(ids: pd.Series) -> pd.Series:
+        pieces = load_pieces(tokenizer_path)
+        return pd.Series([join_pieces(pieces, i) for i in ids], dtype=object)
 
     return decode
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, table: dict[bytes, bytes]) -> DataFrame:
+    """``doc_id, ids, decoded`` for every row; one worker does both steps, so the tokenizer and the table are held once."""
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    schema = T.StructType([docs.schema["doc_id"]]).add("ids", "binary").add("decoded", "string")
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, pieces = WordEncoder(tokenizer_path, shared.value), load_pieces(tokenizer_path)
+        for whole in batches:
+            for start in range(0, len(whole), TEXT_BATCH):
+                batch = whole.slice(start, TEXT_BATCH)
+                ids = list(encoder(batch["text"].to_pylist()))
+                decoded = [join_pieces(pieces, i) for i in ids]
+                yield pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(convert, schema)
+
+
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and checksums of ids and decoded text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = documents(spark, base_dir)
-    encoded = docs.select("doc_id", encode_text(spark, path, word_table(docs, path))("text").alias("ids"))
-    return encoded.select(
+    return encode_and_decode(docs, path, word_table(docs, path)).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(path)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

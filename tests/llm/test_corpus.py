@@ -148,6 +148,8 @@ def test_encoding_equals_the_library(odd_docs, spark):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    both = word_bpe.encode_and_decode(odd_docs, BPE, table).select("ids", "decoded")
+    assert Counter(both.collect()) == Counter(coded.select("ids", word_bpe.decode_ids(BPE)("ids")).collect())
 
 
 def test_packing_covers_each_document_once(odd_docs):
