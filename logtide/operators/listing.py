@@ -1,20 +1,18 @@
 """Listings: the first rows of a tenant in a stored table's key order, and pages.
 
-A listing is a top-k, not a sort: each task keeps a heap of the best ``m``
-rows and only those reach the final merge, so a 10-row page of a tenant holding
-a third of the table shuffles a few rows, not the tenant.
+A listing is a top-k, not a sort: each task keeps a heap of the best rows and
+only those reach the final merge, so a 10-row page of a tenant holding a third
+of the table shuffles a few rows, not the tenant.
 
 Listings count identical rows once (and, for keyed tables, copies of one
-record once). Copies tie on the full sort order, so they sit next to each other
-in the top-k; the first ``need`` distinct rows are therefore among the top
-``m`` raw rows as soon as those hold ``need`` distinct ones. ``m`` starts at
-``need`` and grows fourfold until that holds or the table runs out - one small
-top-k job per step, normally just one.
+record once). Copies tie on the full sort order, so they sit next to each other:
+a top-k of twice the rows needed holds enough distinct ones unless most of them
+are copies. Only then are the tenant's rows de-duplicated before the top-k.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,36 +23,12 @@ def check_page(start: int, size: int) -> None:
         raise ValueError(f"page bounds must be integers >= 1, got start={start!r}, size={size!r}")
 
 
-def top_distinct(
-    df: DataFrame,
-    order: Sequence[Column],
-    need: int,
-    key: Sequence[str] | None = None,
-    keep: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """The first ``need`` rows of ``df`` by ``order`` with ``row_no`` 1..need.
-
-    Rows equal on ``key`` (every column when ``key`` is None) count once.
-    ``keep``, when given, maps the top-k candidates to the same rows plus a
-    boolean ``_keep``; only kept rows count, so an expensive test such as full
-    line validation runs on the candidates alone. ``order`` must be a total
-    order in which copies tie.
-    """
-    key_cols = list(key) if key is not None else df.columns
-    mark = keep if keep is not None else (lambda d: d.withColumn("_keep", F.lit(True)))
-    m = max(need, 1)
-    while True:
-        top = mark(df.orderBy(*order).limit(m))
-        stats = top.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(F.when(F.col("_keep"), F.struct(*[F.col(c) for c in key_cols]))).alias("d"),
-        ).collect()[0]
-        if stats.d >= need or stats.n < m:
-            break
-        m *= 4
-    chosen = top.where(F.col("_keep")).drop("_keep").dropDuplicates(key_cols)
-    ranked = chosen.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(F.col("row_no") <= need)
+def first_distinct(df: DataFrame, order: Sequence[Column], need: int, key: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``df`` by ``key`` that include the first ``need`` by ``order``, in which copies tie."""
+    top = df.orderBy(*order).limit(2 * need)
+    held = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*key)).alias("kinds")).first()
+    enough = held["kinds"] >= need or held["rows"] < 2 * need
+    return (top if enough else df).dropDuplicates(list(key))
 
 
 def listing(
@@ -64,12 +38,18 @@ def listing(
     start: int = 1,
     size: int = 10,
     key: Sequence[str] | None = None,
-    keep: Callable[[DataFrame], DataFrame] | None = None,
+    unique: bool = False,
 ) -> DataFrame:
-    """Rows ``start`` .. ``start + size - 1`` of ``df`` by ``order`` (1-based)."""
+    """Rows ``start`` .. ``start + size - 1`` of ``df`` by ``order`` (1-based), with ``row_no``.
+
+    Rows equal on ``key`` (every column when None) count once; ``unique`` says
+    that there are none. ``order`` must be a total order in which copies tie.
+    """
     check_page(start, size)
-    ranked = top_distinct(df, order, start + size - 1, key=key, keep=keep)
-    return ranked.where(F.col("row_no") >= start).select(F.col("row_no").cast("int"), *[F.col(c) for c in columns])
+    rows = df if unique else first_distinct(df, order, start + size - 1, key or df.columns)
+    page = rows.orderBy(*order).offset(start - 1).limit(size)
+    place = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
+    return page.withColumn("row_no", place.cast("int")).select("row_no", *columns)
 
 
 def ascending(first: Sequence[str], columns: Sequence[str]) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators.listing import ascending, descending, json_array, listing
-from logtide.operators.parsing import with_parse
+from logtide.operators.parsing import accepted, split_envelope, with_parse
 from logtide.operators.records import ENVELOPE_KEY
 from logtide.operators.reports import tenant_filter
 from logtide.schemas import LISTED_COLUMNS, NGINX_BASE_LOG, REQUEST_REAL_STATICS, STATUS_REAL_STATICS
@@ -21,51 +21,42 @@ DEFAULT_NS, DEFAULT_SN = "mart", "storefront"
 _BASE_COLUMNS = NGINX_BASE_LOG.fieldNames()
 
 
-def _raw_candidates(spark, base_dir, namespace, servername):
-    """Raw-archive candidates of a tenant, and the validity test for top-k rows.
+def _raw_rows(spark, base_dir, namespace, servername):
+    """A tenant's records in the raw archive: those with a valid line.
 
     Only records whose value starts with the tenant prefix can belong to it, and
-    that prefix test reaches the Parquet scan; validity is checked on the top-k
-    candidates alone.
+    that prefix test reaches the Parquet scan, so no other tenant's lines are parsed.
     """
     prefix = f"{namespace} {servername} "
     env = read_table(spark, base_dir, "envelopes").where(F.col("value").startswith(prefix))
-    # The prefix test is necessary, not sufficient: the exact split below decides.
-    parts = F.split(F.col("value"), " ", 3)
-    rows = env.select(
+    valid = accepted(with_parse(env.select(*ENVELOPE_KEY, "arrival_time", "value")))
+    # The prefix test is necessary, not sufficient: the exact split decides.
+    tenant, server, log = split_envelope(F.col("value"))
+    return valid.select(
         *ENVELOPE_KEY,
-        F.get(parts, 0).alias("namespace"),
-        F.get(parts, 1).alias("servername"),
+        tenant.alias("namespace"),
+        server.alias("servername"),
         F.col("arrival_time").alias("create_time"),
-        F.get(parts, 2).alias("log"),
-        F.col("value"),
+        log.alias("log"),
     ).where(tenant_filter(namespace, servername))
 
-    def valid(top):
-        cols = top.columns
-        renamed = top.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)])
-        parsed = with_parse(renamed, value_col=f"_c{cols.index('value')}")
-        return parsed.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(cols)], F.col("reason").isNull().alias("_keep"))
-
-    return rows, valid
-
 
 def list_raw_log(spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, n: int = 10) -> DataFrame:
     """First ``n`` archived raw lines of a tenant, oldest arrival first, ties by line."""
-    rows, valid = _raw_candidates(spark, base_dir, namespace, servername)
+    rows = _raw_rows(spark, base_dir, namespace, servername)
     order = [F.col("create_time").asc_nulls_first(), F.col("log").asc_nulls_first()] + [F.col(c) for c in ENVELOPE_KEY]
-    return listing(rows, order, LISTED_COLUMNS["nginx_log"], 1, n, key=ENVELOPE_KEY, keep=valid)
+    return listing(rows, order, LISTED_COLUMNS["nginx_log"], 1, n, key=ENVELOPE_KEY)
 
 
 def list_latest_raw_page(
     spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, start: int = 1, size: int = 10
 ) -> DataFrame:
     """A page of a tenant's archived raw lines, newest arrival first, from a 1-based start row."""
-    rows, valid = _raw_candidates(spark, base_dir, namespace, servername)
+    rows = _raw_rows(spark, base_dir, namespace, servername)
     order = [F.col("create_time").desc_nulls_last(), F.col("log").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in ENVELOPE_KEY
     ]
-    return listing(rows, order, LISTED_COLUMNS["nginx_log"], start, size, key=ENVELOPE_KEY, keep=valid)
+    return listing(rows, order, LISTED_COLUMNS["nginx_log"], start, size, key=ENVELOPE_KEY)
 
 
 def _tenant_rows(spark, base_dir, table, namespace, servername):
@@ -102,7 +93,7 @@ def list_request_counts(spark: SparkSession, base_dir: str, namespace: str = DEF
     logs = _tenant_rows(spark, base_dir, "nginx_base_log", namespace, servername).distinct()
     counts = logs.groupBy("namespace", "servername", "request").agg(F.count(F.lit(1)).alias("num"))
     order = ascending(["request"], ["namespace", "servername", "request", "num"])
-    return listing(counts, order, LISTED_COLUMNS["request_bath_statics"], 1, n)
+    return listing(counts, order, LISTED_COLUMNS["request_bath_statics"], 1, n, unique=True)
 
 
 _PAGE_ORDER = {

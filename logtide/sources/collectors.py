@@ -61,11 +61,9 @@ def form_fields(df: DataFrame) -> DataFrame:
     ``missing_field`` when namespace, serviceName or msg is absent. For a
     repeated name the first occurrence counts; empty values stay empty.
     """
-    gz = df.where(F.col("content_encoding") == F.lit("gzip")).withColumn("_bytes", gunzip(F.col("body")))
-    plain = df.where(F.col("content_encoding").isNull() | (F.col("content_encoding") != F.lit("gzip"))).withColumn(
-        "_bytes", F.col("body")
-    )
-    both = gz.unionByName(plain)
+    gzipped = F.col("content_encoding").eqNullSafe("gzip")
+    unpacked = gunzip(F.when(gzipped, F.col("body")))  # plain bodies stay out of Python
+    forms = df.withColumn("_bytes", F.when(gzipped, unpacked).otherwise(F.col("body")))
     text = F.col("_bytes").cast("string")
     pairs = F.split(text, "&")
     names = F.transform(pairs, lambda p: _decode(F.substring_index(p, "=", 1)))
@@ -91,7 +89,7 @@ def form_fields(df: DataFrame) -> DataFrame:
     present = [F.array_contains(names, F.lit(name)) for name in FORM_FIELDS]
     missing = ~(present[0] & present[1] & present[2])
     reason = F.when(bad, F.lit("bad_encoding")).when(missing, F.lit("missing_field"))
-    return both.select(
+    return forms.select(
         *[F.col(c) for c in df.columns],
         *[F.when(reason.isNull(), col).alias(out) for out, col in picked.items()],
         reason.alias("reason"),
