@@ -7,6 +7,8 @@ kept; all but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,30 +20,52 @@ from logtide.llm.quality import drop_poor, fit_rules
 from logtide.llm.storage import documents, staged
 from logtide.session import table_path
 
+#: Texts that pass to a Python worker together; a task holds several copies of such a batch.
+BATCH_ROWS = 1000
+#: Words that a packing worker remembers; it also holds what earlier stages left in memory.
+REMEMBERED_WORDS = 1 << 17
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Set the session's batch size for the stage; its result is computed later, so the setting stays."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that a decision list learned from ``labels`` rejects."""
     return drop_poor(docs, fit_rules(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
 
 
+@in_small_batches
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in none of the languages the documents are labelled with."""
     return keep_known_languages(docs, learn_languages(docs))
 
 
+@in_small_batches
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
     return drop_exact_copies(docs)
 
 
+@in_small_batches
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return drop_near_copies(docs)
 
 
+@in_small_batches
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' tokens into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [

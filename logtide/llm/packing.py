@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.llm.storage import documents
-from logtide.llm.word_bpe import worker_encoder
+from logtide.llm.word_bpe import REMEMBERED_ALONE, worker_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -32,18 +32,21 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID, remembered: int = REMEMBERED_ALONE
+) -> DataFrame:
     """The pieces of every row: ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``.
 
     ``ids`` are little-endian unsigned 32-bit integers; ``end_id`` closes each
     document, so a null or empty text gives one piece of length 1. Each file of
-    the result is ordered by ``length``, its bucket.
+    the result is ordered by ``length``, its bucket. A worker remembers the ids
+    of ``remembered`` words: fewer take less memory and more time.
     """
     schema = T.StructType([docs.schema["doc_id"]]).add("start", "long").add("length", "long").add("doc_tokens", "long").add("ids", "binary")
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path, remembered)
         for whole in batches:
             for first in range(0, len(whole), BATCH):
                 batch = whole.slice(first, BATCH)

@@ -65,7 +65,7 @@ class WordEncoder:
     the tokenizer's normalisation and splitting; all others take the full way.
     """
 
-    def __init__(self, path: str, table: dict[bytes, bytes] | None = None):
+    def __init__(self, path: str, table: dict[bytes, bytes] | None = None, alone: int = REMEMBERED_ALONE):
         self.tokenizer = load_tokenizer(path)
         self.merges = self.tokenizer.model
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -73,7 +73,7 @@ class WordEncoder:
         self.marks = {mark: pack_ids(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ["", *MARKS]}
         self.table = table or {}
         self.known = dict(self.table)
-        self.most = len(table) + REMEMBERED_WORDS if table else REMEMBERED_ALONE
+        self.most = len(table) + REMEMBERED_WORDS if table else alone
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         found, others = {}, []
@@ -101,9 +101,9 @@ class WordEncoder:
 
 
 @cache
-def worker_encoder(path: str) -> WordEncoder:
+def worker_encoder(path: str, remembered: int = REMEMBERED_ALONE) -> WordEncoder:
     """One encoder for all tasks of a worker process."""
-    return WordEncoder(path)
+    return WordEncoder(path, alone=remembered)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
