@@ -193,6 +193,25 @@ def test_licenses_are_found_anywhere(make_docs, odd_docs):
     assert all(i < 9000 for i, _ in found)
 
 
+def test_licenses_of_one_family_are_told_apart(make_docs):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    short = "This work is licensed under the GNU {} Public License, version {}."
+    texts = {
+        "GPL-2.0": [header.format("program", "General", "2"), short.format("General", "2")],
+        "GPL-3.0": [header.format("program", "General", "3"), short.format("General", "3")],
+        "LGPL-2.1": [header.format("library", "Lesser General", "2.1"), short.format("Lesser General", "2.1")],
+        "LGPL-3.0": [header.format("library", "Lesser General", "3"), short.format("Lesser General", "3")],
+        "AGPL-3.0": [header.format("program", "Affero General", "3"), short.format("Affero General", "3")],
+    }
+    cases = [({name}, text) for name, both in texts.items() for text in both]
+    cases.append(({"GPL-2.0", "LGPL-3.0"}, f"{texts['GPL-2.0'][0]}\n{prose(1, 30)}\n{texts['LGPL-3.0'][0]}"))
+    docs = make_docs([(n, f"{prose(n, 20)}\n{text}\n{prose(n + 50, 20)}") for n, (_, text) in enumerate(cases)])
+    found = defaultdict(set)
+    for row in licenses.find_licenses(docs).collect():
+        found[row.doc_id].add(row.license)
+    assert found == {n: names for n, (names, _) in enumerate(cases)}
+
+
 def test_quality_counts(odd_docs):
     text = "a b c a b c d\n\nx # y\nx # y\n \n \n"
     assert dict(zip(quality.COUNTS, quality.text_counts(text))) == {
