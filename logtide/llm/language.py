@@ -22,7 +22,9 @@ from logtide.llm.storage import documents
 
 #: Labelled texts for each language that the model is fitted on, those of the smallest id hashes.
 SAMPLE_PER_LANGUAGE = 1000
+#: Landmark texts of all languages together, and at least of each.
 LANDMARKS = 256
+LEAST_LANDMARKS = 8
 RIDGE = 1e-3
 LONGEST_NGRAM = 3
 #: N-grams are hashed to so many positions.
@@ -63,12 +65,12 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def fit_model(packed: list[bytes], languages: list[str]) -> LanguageModel:
-    """Fit on packed presence vectors and their languages."""
+    """Fit on packed presence vectors and their languages, which take turns: the first texts of each become landmarks."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([UNKNOWN], np.zeros((POSITIONS, 1), np.float32))
     unpack = lambda some: _unit(np.unpackbits(np.frombuffer(b"".join(some), np.uint8).reshape(len(some), -1), axis=1))
-    landmarks = unpack(packed[:: -(-len(packed) // LANDMARKS)])
+    landmarks = unpack(packed[: max(LANDMARKS, LEAST_LANDMARKS * len(names))])
     kernel = np.concatenate([unpack(packed[i : i + BATCH]) @ landmarks.T for i in range(0, len(packed), BATCH)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     keep = values > 1e-6 * values.max()

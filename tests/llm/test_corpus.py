@@ -241,6 +241,15 @@ def test_language_of_held_out_texts(make_docs, odd_docs):
     assert all((r.p.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or "")) and 0 <= r.p.score <= 1 for r in odd)
 
 
+def test_many_texts_in_several_scripts(spark):
+    sounds = {"aa": "ka lo mi tu re", "bb": "ка ло ми ту ре", "cc": "ак ол им ут ер", "dd": "κα λο μι του ρε"}
+    rows = [(k * 10_000 + n, prose(n, 12, s), lang) for k, (lang, s) in enumerate(sounds.items()) for n in range(1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs.filter("doc_id % 10000 < 1000"))
+    found = docs.filter("doc_id % 10000 >= 1000").select("lang", language.predict_language(model)("text").alias("p")).collect()
+    assert np.mean([r.lang == r.p.lang_pred for r in found]) > 0.98
+
+
 def test_text_scores_count_exactly_and_beat_plain_counts(make_docs, odd_docs):
     shared = "\n".join(prose(7, 30) for _ in range(2))
     docs = odd_docs.union(make_docs([(100 + n, prose(n, 60) + ("\n" + shared if n % 3 else "")) for n in range(90)]))
