@@ -6,6 +6,10 @@ hundred landmark texts (Nyström), and one ridge regression for each language
 separates it from the rest. As the kernel is a product of presence vectors, the
 landmarks fold into one weight matrix, and a batch of texts is scored by one
 matrix product.
+
+The mean kernel between a text and the landmarks of its predicted language tells
+whether it is in that language at all: it is low for languages not learned. As it
+is also low for short texts, texts are held against those of about their size.
 """
 
 from __future__ import annotations
@@ -32,8 +36,11 @@ POSITIONS = 1 << 15
 #: Texts scored in one matrix product.
 BATCH = 256
 UNKNOWN = "und"
-#: Below this score even the best language counts the text clearly among the rest.
-LEAST_SCORE = 0.25
+#: A text counts as known from so much of the likeness that all but this share of its language's own texts reach.
+UNLIKE_SHARE = 0.005
+ENOUGH = 0.9
+#: Texts are of one size class if their numbers of distinct n-grams have as many binary digits.
+SIZE_CLASSES = POSITIONS.bit_length() + 1
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -41,6 +48,9 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 class LanguageModel(NamedTuple):
     languages: list[str]
     weights: np.ndarray
+    #: Mean landmark of each language, and for each size class the least likeness to it of a text in that language.
+    centres: np.ndarray
+    least: np.ndarray
 
 
 def presence(text: str | None) -> np.ndarray:
@@ -64,11 +74,15 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(rows.sum(axis=1, keepdims=True, dtype=np.float32))
 
 
+def _size_class(n_grams: np.ndarray) -> np.ndarray:
+    return np.frexp(n_grams)[1]
+
+
 def fit_model(packed: list[bytes], languages: list[str]) -> LanguageModel:
     """Fit on packed presence vectors and their languages, which take turns: the first texts of each become landmarks."""
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([UNKNOWN], np.zeros((POSITIONS, 1), np.float32))
+        return LanguageModel([UNKNOWN], *[np.zeros((POSITIONS, 1), np.float32)] * 2, np.zeros((1, SIZE_CLASSES)))
     unpack = lambda some: _unit(np.unpackbits(np.frombuffer(b"".join(some), np.uint8).reshape(len(some), -1), axis=1))
     landmarks = unpack(packed[: max(LANDMARKS, LEAST_LANDMARKS * len(names))])
     kernel = np.concatenate([unpack(packed[i : i + BATCH]) @ landmarks.T for i in range(0, len(packed), BATCH)])
@@ -79,7 +93,24 @@ def fit_model(packed: list[bytes], languages: list[str]) -> LanguageModel:
     targets = np.array([[1.0 if own == name else -1.0 for name in names] for own in languages])
     ridge = RIDGE * len(packed) * np.eye(mapped.shape[1])
     solved = np.linalg.solve(mapped.T @ mapped + ridge, mapped.T @ targets)
-    return LanguageModel(names, (landmarks.T @ (root @ solved)).astype(np.float32))
+    own = targets > 0
+    sizes = np.array([np.bitwise_count(np.frombuffer(p, np.uint8)).sum() for p in packed], float)
+    centres, least = _likeness(kernel, own[: len(landmarks)], own, _size_class(sizes))
+    return LanguageModel(names, (landmarks.T @ (root @ solved)).astype(np.float32), (landmarks.T @ centres).astype(np.float32), least)
+
+
+def _likeness(kernel: np.ndarray, marks: np.ndarray, own: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each landmark's share in the centre of its language, and the least likeness in each size class, landmarks held against the others."""
+    sizes = marks.sum(axis=0)
+    itself = np.arange(len(own)) < len(marks)
+    least = np.zeros((len(sizes), SIZE_CLASSES))
+    for k, size in enumerate(sizes):
+        others = size - itself[own[:, k]]
+        alike = (kernel[own[:, k]] @ marks[:, k] - itself[own[:, k]]) / np.maximum(others, 1)  # a text's kernel with itself is one
+        for c in range(1, SIZE_CLASSES):
+            some = alike[(classes[own[:, k]] == c) & (others > 0)]
+            least[k, c] = ENOUGH * np.quantile(some, UNLIKE_SHARE) if len(some) else least[k, c - 1]
+    return marks / np.maximum(sizes, 1), least
 
 
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -99,29 +130,34 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
 
 
 def predict_language(model: LanguageModel):
-    """A column function from text to ``struct<lang_pred, score>``; ``und`` with score 0 for a text without a letter."""
+    """A column function from text to ``struct<lang_pred, score, known>``; ``und`` with score 0 for a text without a letter.
+
+    ``known`` tells whether the text is enough like those of the predicted language to be in it.
+    """
+    weights = np.hstack([model.weights, model.centres])
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known boolean")
     def predict(text: pd.Series) -> pd.DataFrame:
         parts = []
         for start in range(0, len(text), BATCH):
             some = text.iloc[start : start + BATCH]
-            margins = _unit(np.stack([presence(t) for t in some])) @ model.weights
-            best = margins.argmax(axis=1)
+            found = np.stack([presence(t) for t in some])
+            margins, likeness = np.hsplit(_unit(found) @ weights, 2)
+            least = model.least[best := margins.argmax(axis=1), _size_class(found.sum(axis=1, dtype=float))]
             score = np.clip((margins.max(axis=1) + 1) / 2, 0, 1).astype(float)
-            known = np.array([has_letter(t) for t in some], bool)
-            names = np.where(known, np.array(model.languages, object)[best], UNKNOWN)
-            parts.append(pd.DataFrame({"lang_pred": names, "score": np.where(known, score, 0.0)}))
-        return pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
+            letters = np.array([has_letter(t) for t in some], bool)
+            names = np.where(letters, np.array(model.languages, object)[best], UNKNOWN)
+            known = letters & (likeness[np.arange(len(best)), best] >= least)
+            parts.append(pd.DataFrame({"lang_pred": names, "score": np.where(letters, score, 0.0), "known": known}))
+        return pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": [], "known": []})
 
     return predict
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The rows of ``docs`` whose text is in a learned language: it has a letter, and its language doesn't disown it."""
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language: it has a letter and is like the texts of its language."""
     found = docs.select(F.struct("*").alias("row"), predict_language(model)("text").alias("found"))
-    known = (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)
-    return found.filter(known).select("row.*")
+    return found.filter((F.col("found.lang_pred") != UNKNOWN) & F.col("found.known")).select("row.*")
 
 
 def _held_out(docs: DataFrame):
@@ -134,4 +170,4 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = documents(spark, base_dir)
     model = learn_languages(docs.filter(~_held_out(docs)))
     found = docs.select("doc_id", _held_out(docs).alias("held_out"), predict_language(model)("text").alias("found"))
-    return found.select("doc_id", "held_out", "found.*")
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")

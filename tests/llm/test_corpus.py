@@ -250,6 +250,15 @@ def test_many_texts_in_several_scripts(spark):
     assert np.mean([r.lang == r.p.lang_pred for r in found]) > 0.98
 
 
+def test_texts_in_a_language_not_learned_are_dropped(spark):
+    sounds = {"aa": "ka lo mi tu re", "bb": "ek ol im ut er", "cc": "sch ung ei pf st"}
+    rows = [(k * 1000 + n, prose(n, 40, s), lang) for k, (lang, s) in enumerate(sounds.items()) for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs.filter("lang != 'cc' and doc_id % 4 > 0"))
+    kept = Counter(r.lang for r in language.keep_known_languages(docs.filter("doc_id % 4 = 0"), model).collect())
+    assert kept["cc"] == 0 and min(kept["aa"], kept["bb"]) >= 95
+
+
 def test_text_scores_count_exactly_and_beat_plain_counts(make_docs, odd_docs):
     shared = "\n".join(prose(7, 30) for _ in range(2))
     docs = odd_docs.union(make_docs([(100 + n, prose(n, 60) + ("\n" + shared if n % 3 else "")) for n in range(90)]))
