@@ -274,6 +274,21 @@ def test_text_scores_count_exactly_and_beat_plain_counts(make_docs, odd_docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_fluent_texts_score_above_their_words_in_another_order(make_docs):
+    words = prose(5, 40).split()
+    pick = random.Random(2)
+
+    def fluent(length):
+        at = pick.randrange(len(words))
+        return [words[(at := (at + pick.choice((1, 1, 1, 7))) % len(words))] for _ in range(length)]
+
+    texts = [fluent(50) for _ in range(200)]
+    shuffled = [pick.sample(text, len(text)) for text in texts[:20]]
+    docs = make_docs([(n, " ".join(text)) for n, text in enumerate(texts + shuffled)])
+    scores = {r.doc_id: r.score for r in text_scores.score_texts(docs, F.col("doc_id").between(20, 199)).collect()}
+    assert all(scores[n] > scores[200 + n] + 5 for n in range(20))
+
+
 def test_empty_tables(empty, spark):
     model = language.learn_languages(empty)
     results = [
