@@ -18,6 +18,11 @@ ENVELOPE_KEY = ["kafka_partition", "kafka_offset"]
 SHIPPER_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
+def record_name(*key: str) -> Column:
+    """``record``: a record's key as one text, which tells it from others with the same fields."""
+    return F.concat_ws(":", *[F.col(c).cast("string") for c in key]).alias("record")
+
+
 def distinct_records(df: DataFrame, key: Sequence[str], copies_identical: bool = True) -> DataFrame:
     """One row per record key.
 

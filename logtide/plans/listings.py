@@ -15,7 +15,7 @@ from logtide.operators.parsing import accepted, split_envelope, with_parse
 from logtide.operators.records import ENVELOPE_KEY
 from logtide.operators.reports import tenant_filter
 from logtide.schemas import LISTED_COLUMNS, NGINX_BASE_LOG, REQUEST_REAL_STATICS, STATUS_REAL_STATICS
-from logtide.sources.tables import read_table
+from logtide.sources.tables import read_log, read_table
 
 DEFAULT_NS, DEFAULT_SN = "mart", "storefront"
 _BASE_COLUMNS = NGINX_BASE_LOG.fieldNames()
@@ -60,7 +60,8 @@ def list_latest_raw_page(
 
 
 def _tenant_rows(spark, base_dir, table, namespace, servername):
-    return read_table(spark, base_dir, table).where(tenant_filter(namespace, servername))
+    rows = read_log(spark, base_dir) if table == "nginx_base_log" else read_table(spark, base_dir, table)
+    return rows.where(tenant_filter(namespace, servername))
 
 
 def list_parsed_log(spark: SparkSession, base_dir: str, namespace: str = DEFAULT_NS, servername: str = DEFAULT_SN, n: int = 10) -> DataFrame:

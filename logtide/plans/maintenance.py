@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators.records import latest_per_key
 from logtide.session import new_run_dir, table_path
-from logtide.sources.tables import read_partitioned, read_table, write_partitioned
+from logtide.sources.tables import read_log, read_partitioned, read_table, write_partitioned
 
 
 def _write_partitioned(df: DataFrame, path: str) -> DataFrame:
@@ -67,7 +67,7 @@ def dedupe_parsed_log(spark: SparkSession, base_dir: str, out_dir: str | None =
     can prune partitions and skip their own de-duplication.
     """
     run = out_dir or new_run_dir(spark, "dedupe_parsed_log")
-    rows = read_table(spark, base_dir, "nginx_base_log").distinct()
+    rows = read_log(spark, base_dir).distinct().drop("record")
     return _write_partitioned(rows, table_path(run, "nginx_base_log"))
 
 

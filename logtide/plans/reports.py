@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from logtide.functions.timelabels import utc_label
 from logtide.operators import reports as R
 from logtide.session import new_run_dir, table_path
-from logtide.sources.tables import append_log, read_table, stage
+from logtide.sources.tables import append_log, read_log, stage
 
 DEFAULT_NS, DEFAULT_SN = "mart", "storefront"
 DEFAULT_START, DEFAULT_END = "2026-03-01 00:00:00", "2026-03-15 00:00:00"
 
 
 def _logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "nginx_base_log")
+    return read_log(spark, base_dir)
 
 
 def scan_log_table(
@@ -175,8 +175,8 @@ def _label_sql(grain: str) -> str:
     return f"strftime(create_time AT TIME ZONE 'UTC', '{_FORMATS[grain]}')"
 
 
-# Latency sums add each value's shortest decimal form exactly, as the jobs do, so
-# the result does not depend on row order and matches digit for digit.
+# Latency sums add each value's shortest decimal form exactly. The jobs add doubles,
+# whose last digits depend on the order of the rows.
 _EXACT_SUM = "CAST(CAST(sum(CAST(CAST(upstreamresponsetime AS VARCHAR) AS DECIMAL(24,15))) AS VARCHAR) AS DOUBLE)"
 _LATENCY_SQL = (
     f"count(*) AS totalnum, {_EXACT_SUM} AS totaltime, max(upstreamresponsetime) AS maxtime, "

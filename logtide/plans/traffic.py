@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtide.functions.timelabels import utc_label
 from logtide.operators.reports import latency_measures, utc_instant
 from logtide.plans.reports import DEFAULT_END, DEFAULT_START
-from logtide.sources.tables import read_table
+from logtide.sources.tables import read_log
 
 TENANT = ["namespace", "servername"]
 CLIENT = [*TENANT, "remoteaddr"]
@@ -19,7 +19,7 @@ CLIENT = [*TENANT, "remoteaddr"]
 
 def _client_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests of each client address at each instant."""
-    rows = read_table(spark, base_dir, "nginx_base_log").distinct()
+    rows = read_log(spark, base_dir).distinct()
     return rows.groupBy(*CLIENT, "create_time").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -55,7 +55,7 @@ def path_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     target = F.regexp_extract("request", r"\A[^ ]+ ([^ ?]*)[^ ]* [^ ]+\z", 1)
     path = F.when(F.col("request").rlike(r"\A[^ ]+ [^ ]+ [^ ]+\z"), target).otherwise(F.col("request"))
-    rows = read_table(spark, base_dir, "nginx_base_log").distinct().withColumn("path", path)
+    rows = read_log(spark, base_dir).distinct().withColumn("path", path)
     keys = [*TENANT, "path"]
     times = rows.groupBy(*keys, F.col("upstreamresponsetime").alias("latency")).agg(F.count(F.lit(1)).alias("n"))
     timed = F.when(F.col("latency").isNotNull(), F.col("n")).otherwise(0)
@@ -68,7 +68,7 @@ def path_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_rows(spark: SparkSession, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Page views, unique visitors and latency of every tenant by day, hour, minute and in all, in one table."""
     when = F.col("create_time")
-    rows = read_table(spark, base_dir, "nginx_base_log").where((when > F.lit(utc_instant(start))) & (when <= F.lit(utc_instant(end))))
+    rows = read_log(spark, base_dir).where((when > F.lit(utc_instant(start))) & (when <= F.lit(utc_instant(end))))
     labels = [F.struct(F.lit(g).alias("grain"), utc_label(when, g).alias("label")) for g in ("day", "hour", "minute")]
     labels.append(F.struct(F.lit("total").alias("grain"), F.lit("data").alias("label")))
     each = rows.distinct().select(*CLIENT, "upstreamresponsetime", F.inline(F.array(*labels)))

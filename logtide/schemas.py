@@ -62,6 +62,10 @@ LOG_FIELD_NAMES = [f.name for f in LOG_FIELDS.fields]
 # Stored parsed access log: the fourteen fields, event time and ingest time.
 NGINX_BASE_LOG = T.StructType(LOG_FIELDS.fields + _struct(("create_time", TS), ("update_time", TS)).fields)
 
+# As stored by live ingest and backfills: ``record`` names the broker record or file line that a row comes from, so
+# requests with equal fields stay apart. It is NULL in logs from elsewhere, whose equal rows are copies.
+STORED_LOG = T.StructType(NGINX_BASE_LOG.fields + _struct(("record", S)).fields)
+
 # Raw archive of valid lines with their ingest time.
 NGINX_LOG = _struct(("namespace", S), ("servername", S), ("create_time", TS), ("log", S))
 
@@ -108,4 +112,5 @@ LISTED_COLUMNS: dict[str, list[str]] = {
 }
 
 # Partition layout of stored tables: tenant, then UTC date of create_time.
-PARTITION_COLUMNS = ["namespace", "servername", "dt"]
+TENANT = ["namespace", "servername"]
+PARTITION_COLUMNS = [*TENANT, "dt"]

@@ -17,12 +17,24 @@ from pyspark.sql import types as T
 from logtide import schemas
 from logtide.functions.timelabels import utc_date
 from logtide.session import table_path
+from logtide.sources import slices
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+#: Tables that streams and batch loads append to, in slices.
+STANDING = ("nginx_log", "nginx_base_log", "request_bath_statics")
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Batch read of table ``name`` stored under ``base_dir``."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(schema.fieldNames())
+    path, schema = table_path(base_dir, name), schema or schemas.TABLES[name]
+    if name in STANDING and (held := slices.current_slices(spark, path)):
+        return slices.read_slices(spark, path, schema, held).select(schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+
+
+def read_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parsed log with ``record``: its distinct rows are the requests that it holds."""
+    return read_table(spark, base_dir, "nginx_base_log", schemas.STORED_LOG)
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,17 +65,11 @@ def commit_folder(spark: SparkSession, path: str, write: Callable[[str], None])
 
     Each attempt writes to a hidden folder of its own, which takes its final
     name when every task has ended well. A failed attempt leaves nothing that
-    readers see; a repeated one finds the folder and keeps it.
+    readers see; a repeated one keeps the folder that it finds.
     """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    target = hadoop.Path(path)
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.exists(target):
-        return
-    attempt = hadoop.Path(os.path.join(os.path.dirname(path), "_attempts", uuid.uuid4().hex))
-    write(attempt.toString())
-    if not files.rename(attempt, target):
-        raise OSError(f"could not commit {path}")
+    attempt = os.path.join(os.path.dirname(path), "_attempts", uuid.uuid4().hex)
+    write(attempt)
+    slices.take_name(spark, attempt, path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
@@ -101,9 +107,14 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append", time_col:
     )
 
 
-def append_log(df: DataFrame, path: str) -> None:
-    """Append a batch load to a standing log table, next to what streams and earlier loads stored."""
-    write_batch(with_dt(df), path, new_load_id(), schemas.PARTITION_COLUMNS, ["create_time"])
+def append_log(df: DataFrame, path: str, load: str | None = None) -> None:
+    """Append a batch load to a standing log table, next to what streams and earlier loads stored.
+
+    A load that is repeated under the same name, after a failure, adds only what
+    is missing. Without a name it is a new one.
+    """
+    day = utc_date(F.col("create_time"))
+    slices.append_slice(df, path, f"load-{load or uuid.uuid4().hex}", 0, day, schemas.TENANT, ["create_time"])
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:

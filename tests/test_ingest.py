@@ -161,15 +161,16 @@ def test_envelope_encode_strips_one_carriage_return(spark, sf001):
 
 
 def test_envelope_split_is_verbatim(spark, sf001):
-    for r in ingest.envelope_split(spark, sf001).limit(200).collect():
-        assert f"{r.namespace} {r.servername} {r.log}".count(" ") >= 2
+    values = {tuple(r[:2]): r.value for r in ingest.filter_valid_lines(spark, sf001).collect()}
+    split = {tuple(r[:2]): tuple(r[2:]) for r in ingest.envelope_split(spark, sf001).collect()}
+    assert split == {key: tuple(value.split(" ", 2)) for key, value in values.items()}
 
 
 def test_raw_log_archive_writes_partitioned_table(spark, sf001, tmp_path):
     rows = ingest.raw_log_archive(spark, sf001, out_dir=str(tmp_path))
     stored = spark.read.parquet(os.path.join(str(tmp_path), "nginx_log.parquet"))
     assert stored.count() == rows.count() == ingest.filter_valid_lines(spark, sf001).count()
-    assert set(stored.columns) == {"namespace", "servername", "create_time", "log", "dt", "batch_id"}
+    assert set(stored.columns) == {"namespace", "servername", "create_time", "log", "dt", "slice"}
 
 
 def test_read_log_files_tags_every_line(spark, tmp_path):

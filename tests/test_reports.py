@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.plans import reports as P
-from tests.conftest import assert_matches_sql, plan_text, rows_of
+from tests.conftest import assert_matches_sql, assert_rows_equal, plan_text, rows_of
 
 CASES = [
     ("pv_day", P.PV_DAY_SQL), ("pv_hour", P.PV_HOUR_SQL), ("pv_minute", P.PV_MINUTE_SQL), ("pv_total", P.PV_TOTAL_SQL),
@@ -81,6 +81,6 @@ def test_reports_on_cleaned_partitioned_table_prune_and_agree(spark, odd, tmp_pa
     for cmd in ("pv", "uv", "avgtime"):
         fast = R.report(stored, cmd, "hour", "mart", "storefront", P.DEFAULT_START, P.DEFAULT_END, distinct=False)
         slow = P.report(spark, odd, cmd, "hour")
-        assert sorted(rows_of(fast)) == sorted(rows_of(slow))
+        assert_rows_equal(rows_of(fast), rows_of(slow))
     plan = plan_text(R.report(stored, "pv", "day", "mart", "storefront", "2026-03-05 00:00:00", "2026-03-06 00:00:00", distinct=False))
     assert "PartitionFilters: [isnotnull(namespace" in plan and "dt#" in plan.split("PartitionFilters:")[1].split("\n")[0]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from logtide.plans import collect, ingest
+from logtide.streaming import collect as live_collect
 from logtide.streaming import live
 from tests.conftest import assert_matches_sql, assert_rows_equal, duck, rows_of
 
@@ -98,7 +101,7 @@ def test_live_status_windows_equal_batch(spark, odd, tmp_path):
 
 
 def test_stream_route_refresh_uses_version_at_arrival(spark, sf001):
-    got = {tuple(r[:3]): r for r in live.stream_route_refresh(spark, sf001).collect()}
+    got = {tuple(r[:3]): r for r in live_collect.stream_route_refresh(spark, sf001).collect()}
     latest = {tuple(r[:3]) for r in collect.route_to_tenant(spark, sf001).collect()}
     assert got
     late = [k for k, r in got.items() if r.routes_loaded_at == max(x.routes_loaded_at for x in got.values())]
@@ -107,7 +110,7 @@ def test_stream_route_refresh_uses_version_at_arrival(spark, sf001):
 
 
 def test_route_shipper_messages_publishes_routed(spark, sf001):
-    published = {tuple(r[:3]): r.value for r in live.route_shipper_messages(spark, sf001).collect()}
+    published = {tuple(r[:3]): r.value for r in live_collect.route_shipper_messages(spark, sf001).collect()}
     routed = {tuple(r[:3]): f"{r.namespace} {r.servername} {r.log}" for r in collect.route_to_tenant(spark, sf001).collect()}
     assert published == routed
 
@@ -162,7 +165,7 @@ def test_stream_route_refresh_matches_brute_force(spark, sf001):
             ns, sn = target.split(" ")
             want[key] = (ns, sn, fields["message"], current[-1].replace(tzinfo=None))
     want = {k: v for k, v in want.items() if v is not None}
-    got = {tuple(r[:3]): tuple(r[3:]) for r in rows_of(live.stream_route_refresh(spark, sf001))}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in rows_of(live_collect.stream_route_refresh(spark, sf001))}
     assert got == want
 
 
@@ -173,7 +176,8 @@ def test_ingest_with_date_folders_equals_tenant_folders(spark, odd, tmp_path):
     by_tenant = live.ingest_envelope_stream(spark, src, out_dir=str(tmp_path / "a"))
     by_date = live.ingest_envelope_stream(spark, src, out_dir=str(tmp_path / "b"), tenant_folders=False)
     assert sorted(rows_of(by_tenant.drop("update_time"))) == sorted(rows_of(by_date.drop("update_time")))
-    assert not os.path.exists(str(tmp_path / "b" / "nginx_base_log.parquet" / "batch_id=0" / "namespace=mart"))
+    assert not os.path.exists(str(tmp_path / "b" / "nginx_base_log.parquet" / "dt=2026-03-07" / "slice=stream.0.0" / "namespace=mart"))
+    assert os.path.exists(str(tmp_path / "a" / "nginx_base_log.parquet" / "dt=2026-03-07" / "slice=stream.0.0" / "namespace=mart"))
 
 
 def test_status_windows_on_ingest_time(spark, odd, tmp_path):
@@ -202,3 +206,48 @@ def test_long_running_ingest_restarts_without_loss_or_repeats(spark, odd, tmp_pa
     query.stop()
     stored = spark.read.parquet(os.path.join(run, "nginx_base_log.parquet"))
     assert stored.count() == ingest.parse_access_log(spark, odd).count()
+
+
+def live_inputs(spark, base_dir):
+    """Tenant, status, request, latency and arrival window (epoch seconds) of every valid record, from the batch parse."""
+    arrivals = {tuple(r[:2]): r.arrival_time.timestamp() for r in ingest.filter_valid_lines(spark, base_dir).collect()}
+    for r in ingest.parse_access_log(spark, base_dir).collect():
+        yield (r.namespace, r.servername), r.status, r.request, r.upstreamresponsetime, int(arrivals[tuple(r[:2])] // 15 * 15)
+
+
+def test_live_request_windows_match_brute_force(spark, odd):
+    groups = defaultdict(list)
+    for tenant, _, request, latency, start in live_inputs(spark, odd):
+        groups[*tenant, request, start].append(latency)
+    utc = lambda seconds: datetime.fromtimestamp(seconds, timezone.utc).replace(tzinfo=None)
+    label = lambda seconds: utc(seconds).strftime("%Y-%m-%d %H:%M:%S.000")
+    expected = []
+    for (*keys, start), latencies in groups.items():
+        timed = [latency for latency in latencies if latency is not None]
+        mean = sum(timed) / len(timed) if timed else None
+        expected.append((*keys, label(start), label(start + 15), len(latencies), mean, utc(start + 15)))
+    assert_rows_equal(rows_of(live.live_request_windows(spark, odd)), expected)
+
+
+def test_every_sink_of_the_live_job_holds_every_record(spark, odd, tmp_path):
+    """Also those whose request holds line breaks and text that looks like a point; both are made up here."""
+    source = str(tmp_path)
+    table = pq.read_table(os.path.join(odd, "envelopes.parquet"))
+    line = '1.2.3.4 - - [07/Mar/2026:12:00:00 +0000] "GET /a\nnginx_log,id=1 log=\r\n b" 200 5 "-" "-" "-" 7 0.5 -'
+    rows = table.slice(0, 3).to_pylist()
+    broken = [row | {"kafka_partition": 77, "kafka_offset": i, "value": f"odd shop {line}"} for i, row in enumerate(rows)]
+    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(broken, table.schema)]), os.path.join(source, "envelopes.parquet"))
+    hits, statuses, requests = Counter(), defaultdict(set), defaultdict(set)
+    for tenant, status, request, _, start in live_inputs(spark, source):
+        hits[tenant] += 1
+        statuses[tenant].add((status, start))
+        requests[tenant].add((request, start))
+    assert hits["odd", "shop"] == 3
+    expected = set()
+    for tenant, count in hits.items():
+        expected |= {("table", "nginx_log", *tenant, count, count), ("table", "nginx_base_log", *tenant, count, count)}
+        expected.add(("points", "nginx_log", *tenant, count, count))
+        for kind in ("table", "points"):
+            expected.add((kind, "status_real_statics", *tenant, len(statuses[tenant]), count))
+            expected.add((kind, "request_real_statics", *tenant, len(requests[tenant]), count))
+    assert set(rows_of(live.live_fan_out(spark, source))) == expected
