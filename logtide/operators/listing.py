@@ -8,6 +8,9 @@ Listings count identical rows once (and, for keyed tables, copies of one
 record once). Copies tie on the full sort order, so they sit next to each other:
 a top-k of twice the rows needed holds enough distinct ones unless most of them
 are copies. Only then are the tenant's rows de-duplicated before the top-k.
+
+A page far down would still gather all rows before it. :func:`narrowed` finds
+the range of time that holds it by counting, so only that range is sorted.
 """
 
 from __future__ import annotations
@@ -17,6 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.functions.timelabels import window_start_seconds
+
+
+#: Rows up to which a page is a plain top-k; for deeper ones its range of time is found first.
+DEEP = 10_000
+#: The place of rows without a time: after all others.
+NEVER = -(1 << 40)
+
 
 def check_page(start: int, size: int) -> None:
     if not isinstance(start, int) or not isinstance(size, int) or start < 1 or size < 1:
@@ -31,6 +42,39 @@ def first_distinct(df: DataFrame, order: Sequence[Column], need: int, key: Seque
     return (top if enough else df).dropDuplicates(list(key))
 
 
+def narrowed(df: DataFrame, time: str, start: int, size: int, key: Sequence[str], deep: int = DEEP) -> tuple[DataFrame, int]:
+    """The rows of ``df`` among which rows ``start`` .. ``start + size - 1``, newest first, must be, and ``start`` among them.
+
+    Distinct rows are counted per hour, then per second of the hours that matter,
+    until few enough lie before the page. Only short hashes are shuffled for
+    that, and the final range of time reaches the Parquet scan.
+    """
+    if start + size - 1 <= deep:
+        return df, start
+    last = start + size - 1
+    for seconds in (3600, 1):
+        span = F.coalesce(window_start_seconds(F.col(time), seconds), F.lit(NEVER))
+        same = F.struct(F.xxhash64(*key), F.xxhash64(F.lit(1), *key))
+        counts = df.groupBy(span.alias("span")).agg(F.count_distinct(same).alias("rows")).orderBy(F.desc("span")).collect()
+        passed, chosen, before = 0, [], 0
+        for bucket, rows in counts:
+            if passed + rows >= start and passed < last:
+                before = passed if not chosen else before
+                chosen.append(bucket)
+            passed += rows
+        if not chosen:
+            return df.limit(0), 1
+        since, until = min(chosen), max(chosen) + seconds
+        if since == NEVER:
+            df = df.where(F.col(time).isNull() | (F.col(time) < F.timestamp_seconds(F.lit(until))))
+        else:
+            df = df.where((F.col(time) >= F.timestamp_seconds(F.lit(since))) & (F.col(time) < F.timestamp_seconds(F.lit(until))))
+        start, last = start - before, last - before
+        if last <= deep:
+            break
+    return df, start
+
+
 def listing(
     df: DataFrame,
     order: Sequence[Column],

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators.listing import ascending, descending, json_array, listing
+from logtide.operators.listing import DEEP, ascending, check_page, descending, json_array, listing, narrowed
 from logtide.operators.parsing import accepted, split_envelope, with_parse
 from logtide.operators.records import ENVELOPE_KEY
 from logtide.operators.reports import tenant_filter
@@ -106,14 +106,20 @@ _PAGE_ORDER = {
 
 def latest_page(
     spark: SparkSession, base_dir: str, table: str = "nginx_base_log", namespace: str = DEFAULT_NS,
-    servername: str = DEFAULT_SN, start: int = 1, size: int = 10,
+    servername: str = DEFAULT_SN, start: int = 1, size: int = 10, deep: int = DEEP,
 ) -> DataFrame:
-    """Rows ``start`` .. ``start + size - 1`` of a tenant's table, newest first."""
+    """Rows ``start`` .. ``start + size - 1`` of a tenant's table, newest first.
+
+    Pages beyond row ``deep`` are looked for in their own range of time.
+    """
     if table not in _PAGE_ORDER:
         raise ValueError(f"unknown table {table!r}; expected one of {sorted(_PAGE_ORDER)}")
     first, columns = _PAGE_ORDER[table]
+    check_page(start, size)
     rows = _tenant_rows(spark, base_dir, table, namespace, servername)
-    return listing(rows, descending(first, columns), LISTED_COLUMNS[table], start, size)
+    near, place = narrowed(rows, first[0], start, size, rows.columns, deep)
+    page = listing(near, descending(first, columns), LISTED_COLUMNS[table], place, size)
+    return page.withColumn("row_no", (F.col("row_no") + F.lit(start - place)).cast("int"))
 
 
 def list_latest_page(

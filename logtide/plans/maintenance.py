@@ -2,17 +2,24 @@
 
 Parquet has no upsert, so every job writes its result to a new location under
 the run folder (never into a streaming sink's folder, whose ``_spark_metadata``
-log owns the files there) and returns a read of what it wrote.
+log owns the files there) and returns a read of what it wrote. Compacted windows
+are kept by day, so that a later run renews only the days with new emissions.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide import schemas
+from logtide.operators.joins import checked_broadcast
 from logtide.operators.records import latest_per_key
 from logtide.session import new_run_dir, table_path
-from logtide.sources.tables import read_log, read_partitioned, read_table, write_partitioned
+from logtide.sources.slices import current_slices, read_slices, replace_days
+from logtide.sources.tables import read_log, read_partitioned, read_table, stage, write_partitioned
 
 
 def _write_partitioned(df: DataFrame, path: str) -> DataFrame:
@@ -38,26 +45,44 @@ def compact_request_rows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _write_by_key(df: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Write ``df`` range-partitioned and sorted on ``key``: one window per row,
-    contiguous key ranges per file, so lookups by tenant and window prune well."""
-    cols = [F.col(c) for c in key]
-    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def changed_days(windows: DataFrame, digests: str) -> DataFrame:
+    """Days (``dt``) whose emissions differ from those that ``digests`` describes, with their new digest.
+
+    A day's digest is the number of its rows and the sum of their hashes, which
+    doesn't depend on their order and costs one small row per task and day.
+    """
+    spark = windows.sparkSession
+    rows = windows.withColumn("_hash", F.xxhash64(*[c for c in windows.columns if c != "dt"]) % (1 << 40))
+    now = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("emissions"), F.sum("_hash").alias("hashes"))
+    known = read_slices(spark, digests, now.drop("dt").schema, current_slices(spark, digests))
+    return now.join(known, ["dt", "emissions", "hashes"], "left_anti")
+
+
+def _compact(spark: SparkSession, base_dir: str, out_dir: str | None, name: str, kind: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring the compacted table below ``out_dir`` up to date: only days with new emissions are written again."""
+    run = out_dir or new_run_dir(spark, f"compact_{name}")
+    table, digests = table_path(run, name), os.path.join(run, f"_{name}_digests")
+    windows = read_table(spark, base_dir, name)
+    dated = windows.withColumn("dt", F.to_date(F.substring("start_time", 1, 10)))
+    changed = stage(changed_days(dated, digests), os.path.join(run, "_staged"))
+    rows = dated.join(checked_broadcast(changed.select("dt")), "dt", "left_semi").select(windows.columns)
+    key = [*schemas.TENANT, "start_time", kind]
+    replace_days(latest(rows), table, "latest", F.to_date(F.substring("start_time", 1, 10)), key)
+    replace_days(changed, digests, "latest", F.col("dt"))
+    return read_slices(spark, table, windows.schema, current_slices(spark, table)).select(windows.columns)
 
 
 def compact_status_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collapse re-emitted and duplicated status windows, written to a new location."""
-    run = out_dir or new_run_dir(spark, "compact_status_windows")
-    rows = compact_status_rows(read_table(spark, base_dir, "status_real_statics"))
-    return _write_by_key(rows, table_path(run, "status_real_statics"), ["namespace", "servername", "start_time", "status"])
+    """Collapse re-emitted and duplicated status windows into a table of its own.
+
+    With the same ``out_dir``, a later run renews only the days that changed.
+    """
+    return _compact(spark, base_dir, out_dir, "status_real_statics", "status", compact_status_rows)
 
 
 def compact_request_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collapse re-emitted and duplicated request windows, written to a new location."""
-    run = out_dir or new_run_dir(spark, "compact_request_windows")
-    rows = compact_request_rows(read_table(spark, base_dir, "request_real_statics"))
-    return _write_by_key(rows, table_path(run, "request_real_statics"), ["namespace", "servername", "start_time", "request"])
+    """Collapse re-emitted and duplicated request windows, as :func:`compact_status_windows` does."""
+    return _compact(spark, base_dir, out_dir, "request_real_statics", "request", compact_request_rows)
 
 
 def dedupe_parsed_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

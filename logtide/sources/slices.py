@@ -152,3 +152,9 @@ def slices_to_merge(slices: Sequence[Slice], most: int = MOST_SLICES) -> list[Sl
                 newer += own[start].last - own[start].first + 1
             chosen += own[min(start, len(own) - 2) :]
     return chosen
+
+
+def replace_days(df: DataFrame, table: str, writer: str, day: Column, order_by: Sequence[str] = ()) -> None:
+    """Make ``df`` the whole content of the days it has rows for; other days and running readers are not touched."""
+    number = 1 + max((one.last for one in all_slices(df.sparkSession, table) if one.writer == writer), default=-1)
+    _write(df.withColumn(DAY_COL, day), table, lambda d: Slice(d, writer, 0, number), (), order_by)
