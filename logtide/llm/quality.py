@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtide.llm.storage import documents
+from logtide.llm.expressions import lowest_hashes
+from logtide.llm.storage import documents, staged
 from logtide.session import table_path
 
 #: The most labelled documents that the list is learned from, those of the smallest id hashes.
@@ -146,10 +147,10 @@ def verdict(rules: list[list[Condition]], counts: Column) -> Column:
 def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[list[Condition]]:
     """Learn the list from at most ``sample`` documents with a ``quality`` label (0 poor, 1 good)."""
     chosen = labels.filter("quality is not null").select("doc_id", "quality")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-    counted = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", count_text("text").alias("counts")
-    )
+    chosen = lowest_hashes(chosen, "doc_id", sample, "quality")
+    # Written first: the optimizer would otherwise count the words of every text before the join drops most.
+    texts = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality_sample")
+    counted = texts.select("doc_id", "quality", count_text("text").alias("counts"))
     usable = counted.filter(~fails_basics(F.col("counts")))
     found = usable.select("doc_id", "quality", F.array(*features(F.col("counts")).values()).alias("x")).collect()
     found.sort(key=lambda r: (r["doc_id"], r["quality"], r["x"]))
