@@ -57,11 +57,16 @@ TEMPLATES = [
         )
         for spdx, name, version in GNU_LICENSES
     ],
-    (
-        "BSD-3-Clause",
+    (  # both open with this paragraph; the clause after it belongs to the second alone
+        "BSD-2-Clause OR BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
+    (
+        "BSD-3-Clause",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission",
+    ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),

@@ -259,6 +259,14 @@ def test_texts_in_a_language_not_learned_are_dropped(spark):
     assert kept["cc"] == 0 and min(kept["aa"], kept["bb"]) >= 95
 
 
+def test_bsd_licences_are_told_apart(make_docs):
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    third = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    found = licenses.find_licenses(make_docs([(2, opening), (3, opening + third)])).collect()
+    either = "BSD-2-Clause OR BSD-3-Clause"
+    assert sorted((r.doc_id, r.license) for r in found) == [(2, either), (3, either), (3, "BSD-3-Clause")]
+
+
 def test_text_scores_count_exactly_and_beat_plain_counts(make_docs, odd_docs):
     shared = "\n".join(prose(7, 30) for _ in range(2))
     docs = odd_docs.union(make_docs([(100 + n, prose(n, 60) + ("\n" + shared if n % 3 else "")) for n in range(90)]))
