@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.timelabels import utc_label
+from logtide.functions.timelabels import utc_label, window_start_seconds
 from logtide.operators.joins import checked_broadcast
 from logtide.operators.reports import latency_measures, utc_instant
 from logtide.plans.maintenance import compact_status_rows
@@ -191,9 +191,14 @@ def report_rows(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
     """Page views, unique visitors and latency of every tenant by day, hour, minute and in all, in one table."""
     when = F.col("create_time")
     rows = read_log(spark, base_dir).where((when > F.lit(utc_instant(start))) & (when <= F.lit(utc_instant(end))))
+    count, total, longest, shortest = latency_measures()
+    minute = F.timestamp_seconds(window_start_seconds(when, 60)).alias("create_time")
+    # Requests are added up per minute and client first, so that few rows are copied for each grain.
+    minutes = rows.distinct().groupBy(*CLIENT, minute).agg(count, total, longest, shortest)
     labels = [F.struct(F.lit(g).alias("grain"), utc_label(when, g).alias("label")) for g in ("day", "hour", "minute")]
     labels.append(F.struct(F.lit("total").alias("grain"), F.lit("data").alias("label")))
-    each = rows.distinct().select(*CLIENT, "upstreamresponsetime", F.inline(F.array(*labels)))
-    count, total, longest, shortest = latency_measures()
-    grouped = each.groupBy(*TENANT, "grain", F.col("label").alias("create_time"))
-    return grouped.agg(count.alias("pv"), F.count_distinct("remoteaddr").alias("uv"), total, longest, shortest)
+    each = minutes.select(*CLIENT, "totalnum", "totaltime", "maxtime", "mintime", F.inline(F.array(*labels)))
+    return each.groupBy(*TENANT, "grain", F.col("label").alias("create_time")).agg(
+        F.sum("totalnum").alias("pv"), F.count_distinct("remoteaddr").alias("uv"), F.sum("totaltime").alias("totaltime"),
+        F.max("maxtime").alias("maxtime"), F.min("mintime").alias("mintime"),
+    )
