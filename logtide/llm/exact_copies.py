@@ -96,6 +96,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     tested = hashes.withColumn("suspect", test(F.col("text_sha256")))
     suspects = tested.filter("suspect").drop("suspect")
     groups = suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = staged(groups, "exact_copies")  # written first, so that the join can split a text with very many copies
     columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
     passed = tested.filter(~F.col("suspect")).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return passed.select(columns).unionByName(suspects.join(groups, "text_sha256").select(columns))
