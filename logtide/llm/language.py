@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.llm.storage import documents
+from logtide.llm.storage import documents, staged
+from logtide.operators.joins import checked_broadcast
 
 #: Labelled texts for each language that the model is fitted on, those of the smallest id hashes.
 SAMPLE_PER_LANGUAGE = 1000
@@ -116,7 +117,11 @@ def _likeness(kernel: np.ndarray, marks: np.ndarray, own: np.ndarray, classes: n
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``doc_id, text, lang``, at most ``per_language`` texts of each; rows without a language or letter are left out."""
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.filter("lang is not null and text is not null").select("doc_id", "lang")
+    ids = staged(labelled.filter("lang is not null and text is not null").select("doc_id", "lang"), "languages")
+    # A first cut by hash: little more than the rows needed of each language leave their tasks.
+    share = F.lit(2.0 * per_language + 1000) / F.count(F.lit(1))
+    cuts = checked_broadcast(ids.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("cut")))
+    ids = ids.join(cuts, "lang").filter(F.xxhash64("doc_id") <= F.col("cut")).select("doc_id", "lang")
     ids = ids.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language)
 
     @F.pandas_udf("binary")
