@@ -141,7 +141,8 @@ def _linked(prints: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n"), F.count(F.lit(1)).alias("prints"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("n"))
     other = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other")
-    met = keys.join(shared.filter("prints > 1").drop("prints"), "key").select("key", "fingerprint", "n", own.alias("own"), other)
+    several = shared.filter("prints > 1").drop("prints").hint("merge")  # Spark takes it for as small as the fingerprints and would broadcast it
+    met = keys.join(several, "key").select("key", "fingerprint", "n", own.alias("own"), other)
     blocks = F.least("own", "other") * F.col("n") + F.greatest("own", "other")
     runs = met.select("key", blocks.alias("blocks"), "fingerprint").repartition("key", "blocks")
     return runs.sortWithinPartitions("key", "blocks").mapInArrow(_links, "a long, b long")

@@ -22,6 +22,7 @@ from logtide.llm import (
     exact_copies, language, licenses, near_copies, packing, quality, shards, text_scores, token_counts, word_bpe,
 )
 from logtide.llm.components import components
+from tests.conftest import plan_text
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -103,6 +104,10 @@ def test_hot_keys_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component for r in components(links).collect()} == {0}
 
 
+def test_keys_are_not_gathered_in_one_place(spark):
+    assert "Broadcast" not in plan_text(near_copies._linked(spark.range(100).withColumnRenamed("id", "fingerprint")))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(1, 40)] + [(100, n) for n in range(101, 140)] + [(200, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
