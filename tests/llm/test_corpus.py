@@ -167,6 +167,14 @@ def test_every_kind_of_word_is_encoded_as_by_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_with_and_without_marks_keep_their_ids():
+    words = ["Straße", "ÉTÉ,", "a", "naïve.", "ÿ", "x!", "don't", "٣", "ÀÖØ", "word"]
+    library = Tokenizer.from_file(BPE)
+    found = word_bpe.WordEncoder(BPE).encode_words([w.encode() for w in words])
+    assert found == {w.encode(): word_bpe.pack_ids(library.encode(w, add_special_tokens=False).ids) for w in words}
+    assert word_bpe.WordEncoder(BPE).encode_words([]) == {}
+
+
 def test_packing_covers_each_document_once(odd_docs):
     pieces = packing.pack_documents(odd_docs.filter("doc_id is not null").dropDuplicates(["doc_id"]), BPE).collect()
     library, joined = Tokenizer.from_file(BPE), defaultdict(bytes)
