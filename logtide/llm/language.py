@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtide.llm.storage import documents, staged
 from logtide.operators.joins import checked_broadcast
@@ -70,6 +71,12 @@ def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
+@F.pandas_udf(T.BinaryType())
+def pack_presence(text: pd.Series) -> pd.Series:
+    """The packed presence vector of each text; null without a letter."""
+    return pd.Series([np.packbits(presence(t)).tobytes() if has_letter(t) else None for t in text])
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     """Presence vectors of length one, so that long texts are no more alike than short ones."""
     return rows / np.sqrt(rows.sum(axis=1, keepdims=True, dtype=np.float32))
@@ -124,12 +131,9 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     ids = ids.join(cuts, "lang").filter(F.xxhash64("doc_id") <= F.col("cut")).select("doc_id", "lang")
     ids = ids.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language)
 
-    @F.pandas_udf("binary")
-    def pack(text: pd.Series) -> pd.Series:
-        return pd.Series([np.packbits(presence(t)).tobytes() if has_letter(t) else None for t in text])
-
     texts = labelled.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
-    rows = texts.select("place", "lang", pack("text").alias("packed")).filter("packed is not null").collect()
+    found = texts.select("place", "lang", pack_presence("text").alias("packed")).collect()
+    rows = [r for r in found if r["packed"] is not None]  # a filter in Spark would read every text twice
     rows.sort(key=lambda r: (r["place"], r["lang"], r["packed"]))
     return fit_model([r["packed"] for r in rows], [r["lang"] for r in rows])
 

@@ -144,15 +144,23 @@ def verdict(rules: list[list[Condition]], counts: Column) -> Column:
     )
 
 
+def _labelled_features(texts: DataFrame) -> DataFrame:
+    """``doc_id, quality``, the statistics ``x`` and whether the text ``failed`` the basics.
+
+    A filter on the counts would make Spark count the words again for it, in a second Python process.
+    """
+    counts = F.col("counts")
+    counted = texts.select("doc_id", "quality", count_text("text").alias("counts"))
+    return counted.select("doc_id", "quality", F.array(*features(counts).values()).alias("x"), fails_basics(counts).alias("failed"))
+
+
 def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[list[Condition]]:
     """Learn the list from at most ``sample`` documents with a ``quality`` label (0 poor, 1 good)."""
     chosen = labels.filter("quality is not null").select("doc_id", "quality")
     chosen = lowest_hashes(chosen, "doc_id", sample, "quality")
     # Written first: the optimizer would otherwise count the words of every text before the join drops most.
     texts = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality_sample")
-    counted = texts.select("doc_id", "quality", count_text("text").alias("counts"))
-    usable = counted.filter(~fails_basics(F.col("counts")))
-    found = usable.select("doc_id", "quality", F.array(*features(F.col("counts")).values()).alias("x")).collect()
+    found = [r for r in _labelled_features(texts).collect() if not r["failed"]]
     found.sort(key=lambda r: (r["doc_id"], r["quality"], r["x"]))
     rows = np.array([r["x"] for r in found], float)
     return learn_list(rows, np.array([r["quality"] == 0 for r in found], bool))

@@ -243,6 +243,13 @@ def test_rules_separate_labelled_texts(make_docs, spark):
     assert {r.doc_id for r in quality.drop_poor(docs, rules).collect()} == {i for i, _ in good}
 
 
+def test_labelled_texts_are_counted_once(make_docs):
+    texts = make_docs([(1, prose(1, 80)), (2, "short")]).withColumn("quality", F.lit(1))
+    found = quality._labelled_features(texts)
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_text(found), re.M)) == 1
+    assert {r.doc_id: r.failed for r in found.collect()} == {1: False, 2: True}
+
+
 def test_language_of_held_out_texts(make_docs, odd_docs):
     sounds = {"aa": "ka lo mi tu re", "bb": "ka el im tu er", "cc": "sch ung ei tu lo"}
     texts = [(k * 1000 + n, prose(n, 30, s)) for k, s in enumerate(sounds.values()) for n in range(60)]
