@@ -344,6 +344,14 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert packed.select("doc_id").distinct().count() == kept.count()
 
 
+def test_every_training_word_shapes_the_mixer(spark):
+    words = [b"%x" % (n * n) for n in range(25_000)]
+    table = spark.createDataFrame([(w, 1, 1) for w in words], "word binary, n long, c long").repartition(5)
+    counts, mixer = text_scores.learn_spelling(table)
+    whole = text_scores.spelling.fit_mixer(counts.value, words)
+    assert np.allclose(mixer.weights, whole.weights, atol=1e-4) and np.allclose(mixer.refined, whole.refined, atol=1e-3)
+
+
 def test_untrained_spelling_is_finite():
     counts = np.zeros((2, text_scores.spelling.SLOTS), np.int32)
     mixer = text_scores.spelling.fit_mixer(counts, [])
