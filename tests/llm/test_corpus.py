@@ -352,6 +352,14 @@ def test_every_training_word_shapes_the_mixer(spark):
     assert np.allclose(mixer.weights, whole.weights, atol=1e-4) and np.allclose(mixer.refined, whole.refined, atol=1e-3)
 
 
+def test_words_share_the_pieces_that_their_spelling_is_learned_from(spark):
+    """The work grows with the distinct pieces (a byte and the five before it), not with the bytes of all words."""
+    words = [f"station{i:04d}".encode() for i in range(3000)]
+    expected = Counter((b"\0" * 5 + word + b" ")[i : i + 6] for word in words for i in range(len(word) + 1))
+    found = text_scores.count_pieces(spark.createDataFrame([(w,) for w in words], "word binary").repartition(3)).collect()
+    assert {r.piece.to_bytes(6, "big"): r.times for r in found} == expected and len(found) == len(expected) < 12 * len(words) / 3
+
+
 def test_untrained_spelling_is_finite():
     counts = np.zeros((2, text_scores.spelling.SLOTS), np.int32)
     mixer = text_scores.spelling.fit_mixer(counts, [])
