@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from logtide.plans import collect, ingest
+from logtide.sources.tables import read_table
 from logtide.streaming import collect as live_collect
 from logtide.streaming import live
-from tests.conftest import assert_matches_sql, assert_rows_equal, duck, rows_of
+from logtide.streaming.incremental import fresh_rows
+from tests.conftest import assert_matches_sql, assert_rows_equal, duck, plan_text, rows_of
 
 
 def split_table(src_base, name, dst_base, parts, sort_key=None, repeat_tail=0):
@@ -229,6 +231,16 @@ def test_live_request_windows_match_brute_force(spark, odd):
     assert_rows_equal(rows_of(live.live_request_windows(spark, odd)), expected)
 
 
+def test_the_live_job_compares_with_earlier_records_only_where_there_are_some(spark, odd, tmp_path):
+    """A first batch is neither joined with what was seen before nor added to earlier windows."""
+    batch = read_table(spark, odd, "envelopes")
+    keys = ["kafka_partition", "kafka_offset"]
+    first = fresh_rows(batch, str(tmp_path / "seen"), 0, keys, "arrival_time")
+    assert "Join" not in plan_text(first) and first.count() == batch.select(keys).distinct().count()
+    again = fresh_rows(batch, str(tmp_path / "seen"), 1, keys, "arrival_time")
+    assert "Join" in plan_text(again) and again.count() == 0
+
+
 def test_every_sink_of_the_live_job_holds_every_record(spark, odd, tmp_path):
     """Also those whose request holds line breaks and text that looks like a point; both are made up here."""
     source = str(tmp_path)
